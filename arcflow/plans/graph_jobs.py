@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from arcflow.operators import csr, degrees as deg
+from arcflow.operators import csr, degrees as deg, sketches
 from arcflow.operators.graph import CsrCatalog, SoundGraphs, restrict_to_graphs
 from arcflow.operators.skew import split_hot_join
-from arcflow.session import durable_root, fingerprint, input_fingerprint
+from arcflow.session import durable_root, fingerprint, input_fingerprint, join_small
 from arcflow.sources import catalog
 
 # Graphs are exported in batches holding about this many arcs (a larger graph alone).
@@ -316,3 +316,65 @@ def arc_multiplicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def undirected_symmetry_check(spark: SparkSession, base_dir: str) -> DataFrame:
     sg = sound_graphs(spark, base_dir)
     return deg.symmetry(sg.arcs, sg.sizes)
+
+
+# ---------------------------------------------------------------- bounded-memory summaries
+
+# Misra-Gries counters kept per graph and partition: estimates are within m / 2001.
+HEAVY_HITTER_COUNTERS = 2000
+HEAVY_SHARE = 0.01
+
+
+def approx_distinct_arcs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct (src, dst) pairs per sound graph with arcs (HyperLogLog++)."""
+    est = sketches.distinct_pairs(sound_graphs(spark, base_dir).arcs, ["graph_id"], "src", "dst")
+    return est.select("graph_id", F.col("distinct_estimate").alias("distinct_arcs_estimate"))
+
+
+def approx_degree_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of total degree per sound graph."""
+    return sketches.quantiles(degrees(spark, base_dir), ["graph_id"], "degree",
+                              {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
+def heavy_hitter_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vertices receiving at least 1 % of their graph's arcs, with Misra-Gries estimates.
+
+    Every vertex at or above 1 % is reported (its estimate undercounts by less than
+    0.05 % of the arcs) and none below 0.5 %.
+    """
+    arcs = sound_graphs(spark, base_dir).arcs.select("graph_id", "dst")
+    est = sketches.heavy_hitters(arcs, "graph_id", "dst", HEAVY_HITTER_COUNTERS)
+    m = arcs.groupBy("graph_id").agg(F.count("*").alias("m"))
+    slack = 1.0 / (HEAVY_HITTER_COUNTERS + 1)
+    j = join_small(est, m, "graph_id")
+    return j.where(F.col("est") >= (HEAVY_SHARE - slack) * F.col("m")).select(
+        "graph_id", F.col("dst").alias("id"), F.col("est").alias("est_in_degree"))
+
+
+# ---------------------------------------------------------------- embedded database
+
+
+def csr_catalog_from_database(spark: SparkSession, db_path: str, rows_per_partition: int | None = None) -> CsrCatalog:
+    """The catalog, offsets and targets read from a DuckDB file in parallel rowid ranges."""
+    from arcflow.sources.duckdb_csr import read_duckdb_table
+
+    meta = read_duckdb_table(spark, db_path, "graph_meta", rows_per_partition)
+    sizes = meta.select(
+        "graph_id", F.col("n_nodes").cast("long"), F.col("n_edges").cast("long"),
+        F.coalesce(F.col("directed").cast("boolean"), F.lit(False)).alias("directed"),
+    ).dropDuplicates(["graph_id"])
+    offsets = read_duckdb_table(spark, db_path, "csr_indptr", rows_per_partition).select(
+        F.col("graph_id").cast("long"), F.col("pos").cast("long"), F.col("ptr").cast("long"))
+    targets = read_duckdb_table(spark, db_path, "csr_indices", rows_per_partition).select(
+        F.col("graph_id").cast("long"), F.col("pos").cast("long"), F.col("target").cast("long"))
+    return CsrCatalog(sizes, offsets, targets)
+
+
+def csr_database_source(spark: SparkSession, db_path: str, rows_per_partition: int | None = None) -> DataFrame:
+    """Arcs (graph_id, src, dst) of the sound graphs stored in a DuckDB database file.
+
+    The tables are read straight from the file, split into rowid ranges read by
+    parallel tasks, then validated and decoded as the export job does.
+    """
+    return csr_catalog_from_database(spark, db_path, rows_per_partition).sound().arc_pairs()

@@ -87,12 +87,9 @@ def bench_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rss_samples(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Memory readings, copies removed (a copy shares run_id, tick and pid)."""
-    return (
-        read_table(spark, base_dir, "rss_samples")
-        .select(*TABLE_COLUMNS["rss_samples"])
-        .dropDuplicates(["run_id", "tick", "pid"])
-    )
+    """Memory readings as stored.  A copy shares run_id, tick and pid; the consumers
+    remove copies inside their own per-tick aggregation, saving a shuffle."""
+    return read_table(spark, base_dir, "rss_samples").select(*TABLE_COLUMNS["rss_samples"])
 
 
 def run_logs(spark: SparkSession, base_dir: str) -> DataFrame:
