@@ -68,3 +68,18 @@ def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end``; exact for timestamps with or without a
     time zone, and independent of the session time zone."""
     return F.timestamp_diff("MICROSECOND", start, end)
+
+
+def _epoch_wall() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def utc_instant(wall: Column) -> Column:
+    """A UTC wall-clock time (timestamp without time zone) as an instant (timestamp),
+    exactly and whatever the session time zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_wall(), wall))
+
+
+def utc_wall(instant: Column) -> Column:
+    """An instant as UTC wall-clock time (timestamp without time zone)."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_wall())

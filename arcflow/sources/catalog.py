@@ -47,7 +47,7 @@ def graph_meta(spark: SparkSession, base_dir: str) -> DataFrame:
 def graph_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per catalogued graph: graph_id, n_nodes, n_edges, directed (null read as false)."""
     return (
-        graph_meta(spark, base_dir)
+        read_table(spark, base_dir, "graph_meta")
         .select(
             "graph_id",
             F.col("n_nodes").cast("long").alias("n_nodes"),

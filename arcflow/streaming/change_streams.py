@@ -13,7 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
+from arcflow.functions.formatting import utc_instant, utc_wall
 from arcflow.operators import changes as ops
 from arcflow.sources.catalog import table_path
 from arcflow.streaming.runner import output_root, run_to_end, stream_table
@@ -69,19 +71,29 @@ def windowed_arc_activity(spark: SparkSession, base_dir: str, out_dir: str | Non
     late_writer = (ch.where("late").writeStream.format("parquet").option("path", f"{root}/late")
                    .outputMode("append"))
     run_to_end(late_writer, f"{root}/_checkpoint_late")
-    on_time = ch.where(~F.col("late")).withWatermark("event_time", WATERMARK)
-    windows = on_time.groupBy("graph_id", F.window("event_time", WINDOW).alias("w")).agg(
+    wall = isinstance(ch.schema["event_time"].dataType, TimestampNTZType)
+    on_time = ch.where(~F.col("late")).withColumn(
+        "event_at", utc_instant(F.col("event_time")) if wall else F.col("event_time"))
+    windows = on_time.withWatermark("event_at", WATERMARK).groupBy(
+        "graph_id", F.window("event_at", WINDOW).alias("w")).agg(
         F.count_if(F.col("op") == "add").alias("adds"),
         F.count_if(F.col("op") == "remove").alias("removes"),
-    ).select("graph_id", F.col("w.start").alias("window_start"), "adds", "removes")
+    ).select("graph_id", (utc_wall(F.col("w.start")) if wall else F.col("w.start")).alias("window_start"),
+             "adds", "removes")
     table = VersionedTable(spark, f"{root}/windows", ["graph_id", "window_start"])
     writer = windows.writeStream.outputMode("update").foreachBatch(lambda df, b: table.upsert(df, b))
     run_to_end(writer, f"{root}/_checkpoint_windows")
     win = table.read()
     if win is None:
         win = spark.createDataFrame([], "graph_id long, window_start timestamp, adds long, removes long")
-    late = spark.read.schema(ch.schema).parquet(f"{root}/late").groupBy(
-        "graph_id", F.date_trunc("hour", "event_time").alias("window_start")).agg(F.count("*").alias("late"))
+    hour = F.expr("3600000000L")
+    late_rows = spark.read.schema(ch.schema).parquet(f"{root}/late")
+    if wall:
+        start = F.timestamp_add("MICROSECOND", F.floor(F.timestamp_diff("MICROSECOND", utc_wall(F.timestamp_micros(
+            F.lit(0))), F.col("event_time")) / hour) * hour, utc_wall(F.timestamp_micros(F.lit(0))))
+    else:
+        start = F.date_trunc("hour", "event_time")
+    late = late_rows.groupBy("graph_id", start.alias("window_start")).agg(F.count("*").alias("late"))
     z = F.lit(0).cast("long")
     return win.join(late, ["graph_id", "window_start"], "full").select(
         "graph_id", "window_start", F.coalesce("adds", z).alias("adds"), F.coalesce("removes", z).alias("removes"),
