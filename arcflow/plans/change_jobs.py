@@ -30,6 +30,19 @@ def current_arcs(spark: SparkSession, base_dir: str) -> tuple[list[int], DataFra
     return ids, sizes, arcs
 
 
+def stored_current_arcs(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                        ) -> tuple[list[int], DataFrame, DataFrame]:
+    """Merge the changes and store the current arcs; returns graph ids, sizes and the
+    stored arc table (read back, so later steps do not recompute the merge)."""
+    ids, sizes, arcs = current_arcs(spark, base_dir)
+    out = job_output(spark, "arc_changes_apply", out_dir)
+    key = fingerprint(ids, input_fingerprint(catalog.arc_changes(spark, base_dir), catalog.csr_targets(spark, base_dir)))
+    path = f"{out}/current_arcs/{key}"
+    arcs.write.mode("overwrite").partitionBy("graph_id").parquet(path)
+    stored = spark.read.parquet(path).select(F.col("graph_id").cast("long"), "src", "dst")
+    return ids, sizes, stored
+
+
 def arc_changes_apply(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the deduplicated changes into each changed graph's arcs (latest event wins)
     and store the result as the graph's current edge table.
@@ -38,17 +51,15 @@ def arc_changes_apply(spark: SparkSession, base_dir: str, out_dir: str | None =
     every change exactly once.  The table is written under a folder keyed by the
     inputs and returned.
     """
-    ids, _, arcs = current_arcs(spark, base_dir)
-    out = job_output(spark, "arc_changes_apply", out_dir)
-    key = fingerprint(ids, input_fingerprint(catalog.arc_changes(spark, base_dir), catalog.csr_targets(spark, base_dir)))
-    path = f"{out}/current_arcs/{key}"
-    arcs.write.mode("overwrite").partitionBy("graph_id").parquet(path)
-    return spark.read.parquet(path).select(F.col("graph_id").cast("long"), "src", "dst")
+    return stored_current_arcs(spark, base_dir, out_dir)[2]
 
 
-def changed_graph_rank(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Norm-stopped, renormalised ranks of every changed sound graph on its current arcs."""
-    ids, sizes, arcs = current_arcs(spark, base_dir)
+def changed_graph_rank(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Norm-stopped, renormalised ranks of every changed sound graph on its current arcs.
+
+    The merged arcs are stored first (as :func:`arc_changes_apply` does) and ranked
+    from the stored table."""
+    ids, sizes, arcs = stored_current_arcs(spark, base_dir, out_dir)
     return norm_ranks_of_arcs(spark, ids, sizes, arcs)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.utils import AnalysisException
 from arcflow.operators import csr, degrees as deg, sketches
 from arcflow.operators.graph import CsrCatalog, SoundGraphs, restrict_to_graphs
 from arcflow.operators.skew import split_hot_join
-from arcflow.session import durable_root, fingerprint, input_fingerprint, join_small
+from arcflow.session import code_fingerprint, durable_root, fingerprint, input_fingerprint, join_small
 from arcflow.sources import catalog
 
 # Graphs are exported in batches holding about this many arcs (a larger graph alone).
@@ -101,19 +101,31 @@ def export_graphs(spark: SparkSession, base_dir: str, out_dir: str | None = None
     cat = CsrCatalog.read(spark, base_dir)
     v = csr_validation(spark, base_dir, out_dir=f"{out}/validation").persist()
     sg = cat.sound(v)
-    key = fingerprint(input_fingerprint(cat.offsets, cat.targets, cat.sizes))
+    # Keyed to the inputs and to this code, so output of another version is never reused.
+    key = fingerprint(input_fingerprint(cat.offsets, cat.targets, cat.sizes),
+                      code_fingerprint(export_graphs, _export_batches, csr.decode_arcs, csr.validate))
     try:
         done = {r.graph_id for r in spark.read.parquet(f"{out}/_exported").where(F.col("key") == key)
                 .select("graph_id").collect()}
     except AnalysisException:
         done = set()
-    todo = [r for r in v.where(F.col("sound")).select("graph_id", "n_edges").collect() if r["graph_id"] not in done]
+    todo = [r for r in v.where(F.col("sound")).select("graph_id", "n_nodes", "n_edges").collect()
+            if r["graph_id"] not in done]
     for batch in _export_batches(todo, EXPORT_BATCH_ARCS):
         verts = restrict_to_graphs(sg.vertices, batch)
         arcs = restrict_to_graphs(sg.arc_pairs(), batch)
         for name, df in (("vertices", verts), ("edges", arcs)):
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("graph_id").parquet(f"{out}/{name}"))
+        # A partitioned write makes no folder for a graph without rows; such graphs get
+        # an empty folder that still carries the schema.
+        sizes = {r["graph_id"]: r for r in todo if r["graph_id"] in set(batch)}
+        for g, r in sizes.items():
+            if (r["n_edges"] or 0) == 0:
+                spark.createDataFrame([], "src long, dst long").write.mode("overwrite").parquet(
+                    f"{out}/edges/graph_id={g}")
+            if (r["n_nodes"] or 0) == 0:
+                spark.createDataFrame([], "id long").write.mode("overwrite").parquet(f"{out}/vertices/graph_id={g}")
         spark.createDataFrame([(g, key) for g in batch], "graph_id long, key string").coalesce(1) \
             .write.mode("append").parquet(f"{out}/_exported")
     v.unpersist()
