@@ -71,6 +71,11 @@ def offset_stats(offsets: DataFrame) -> DataFrame:
     Columns: graph_id, offset_rows (distinct rows), offset_positions (distinct pos),
     min_pos, max_pos, ptr_first (ptr at pos 0), ptr_last (ptr at the largest pos),
     decreasing (slices whose end is below their start).
+
+    Per position only the smallest and largest ``ptr`` are kept: one distinct row
+    when they are equal, two (at least) otherwise.  Copies share their values, so
+    this counts distinct rows exactly whenever a position holds at most two
+    different rows, and always tells whether every position holds exactly one.
     """
     starts = offsets.select("graph_id", F.col("pos").alias("p"), F.col("ptr").alias("here"),
                             F.lit(None).cast("long").alias("nxt"))
@@ -79,12 +84,9 @@ def offset_stats(offsets: DataFrame) -> DataFrame:
     per_pos = (
         starts.unionByName(stops)
         .groupBy("graph_id", "p")
-        .agg(
-            F.count_distinct("here").alias("rows_here"),
-            F.max("here").alias("here"),
-            F.max("nxt").alias("nxt"),
-        )
-        .where(F.col("rows_here") > 0)
+        .agg(F.min("here").alias("lo"), F.max("here").alias("here"), F.max("nxt").alias("nxt"))
+        .where(F.col("here").isNotNull())
+        .withColumn("rows_here", F.when(F.col("lo") == F.col("here"), F.lit(1)).otherwise(F.lit(2)))
     )
     return per_pos.groupBy("graph_id").agg(
         F.sum("rows_here").alias("offset_rows"),
@@ -99,19 +101,22 @@ def offset_stats(offsets: DataFrame) -> DataFrame:
 
 def target_stats(targets: DataFrame) -> DataFrame:
     """Per-graph facts about the targets: distinct rows and positions, position range,
-    null targets and target range."""
+    null targets and target range, from one position-level pass (distinct rows per
+    position counted as in :func:`offset_stats`, a null target being one more value)."""
     per_pos = targets.groupBy("graph_id", "pos").agg(
-        (F.count_distinct("target") + F.max(F.col("target").isNull().cast("int"))).alias("rows_here"),
-        F.max(F.col("target").isNull().cast("int")).alias("has_null"),
         F.min("target").alias("tmin"),
         F.max("target").alias("tmax"),
+        F.count_if(F.col("target").isNull()).alias("nulls"),
+        F.count("*").alias("n"),
     )
+    values = (F.when(F.col("tmax").isNull(), F.lit(0)).when(F.col("tmin") == F.col("tmax"), F.lit(1))
+              .otherwise(F.lit(2)) + F.when(F.col("nulls") > 0, F.lit(1)).otherwise(F.lit(0)))
     return per_pos.groupBy("graph_id").agg(
-        F.sum("rows_here").alias("target_rows"),
+        F.sum(values).alias("target_rows"),
         F.count("*").alias("target_positions"),
         F.min("pos").alias("min_tpos"),
         F.max("pos").alias("max_tpos"),
-        F.sum("has_null").alias("null_targets"),
+        F.count_if(F.col("nulls") > 0).alias("null_targets"),
         F.min("tmin").alias("min_target"),
         F.max("tmax").alias("max_target"),
     )

@@ -14,9 +14,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from arcflow.operators import csr
-from arcflow.session import input_fingerprint
+from arcflow.session import code_fingerprint, durable_root, fingerprint, input_fingerprint
 from arcflow.sources import catalog
 
 # Above this many graphs, restricting tables to a graph list uses a semi-join instead
@@ -57,14 +58,36 @@ class CsrCatalog:
     def validation(self) -> DataFrame:
         return csr.validate(self.sizes, self.offsets, self.targets)
 
+    def sound_ids(self, validation: DataFrame | None = None) -> list[int]:
+        """Ids of the graphs that pass validation.
+
+        For stored inputs the list is kept under ``spark.checkpoint.dir``, keyed by the
+        input files and the validation code, so jobs over the same tables validate once.
+        """
+        if validation is not None:
+            return sorted(r.graph_id for r in validation.where(F.col(csr.SOUND)).select("graph_id").collect())
+        spark = self.sizes.sparkSession
+        files = input_fingerprint(self.sizes, self.offsets, self.targets)
+        stored = not files[0].startswith("in-memory:")
+        path = (f"{durable_root(spark)}/arcflow/sound_graphs/"
+                f"{fingerprint(files, code_fingerprint(csr.validate, csr.offset_stats, csr.target_stats))}")
+        if stored:
+            try:
+                return sorted(r.graph_id for r in spark.read.parquet(path).collect())
+            except AnalysisException:
+                pass
+        ids = sorted(r.graph_id for r in self.validation().where(F.col(csr.SOUND)).select("graph_id").collect())
+        if stored:
+            spark.createDataFrame([(i,) for i in ids], "graph_id long").coalesce(1).write.mode("overwrite").parquet(path)
+        return ids
+
     def sound(self, validation: DataFrame | None = None) -> "SoundGraphs":
         """Restrict everything to the graphs that pass validation.
 
         The list of sound graphs is one row per graph, so it is collected and pushed
         into the scans as a predicate.
         """
-        v = validation if validation is not None else self.validation()
-        ids = sorted(r.graph_id for r in v.where(F.col(csr.SOUND)).select("graph_id").collect())
+        ids = self.sound_ids(validation)
         return SoundGraphs(
             ids=ids,
             sizes=restrict_to_graphs(self.sizes, ids),
