@@ -78,7 +78,10 @@ class CsrCatalog:
                 pass
         ids = sorted(r.graph_id for r in self.validation().where(F.col(csr.SOUND)).select("graph_id").collect())
         if stored:
-            spark.createDataFrame([(i,) for i in ids], "graph_id long").coalesce(1).write.mode("overwrite").parquet(path)
+            try:
+                spark.createDataFrame([(i,) for i in ids], "graph_id long").coalesce(1).write.parquet(path)
+            except AnalysisException:
+                pass  # written meanwhile by another job over the same inputs: same list
         return ids
 
     def sound(self, validation: DataFrame | None = None) -> "SoundGraphs":

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from arcflow.operators import changes as ops
 from arcflow.operators.graph import CsrCatalog, restrict_to_graphs
-from arcflow.plans.graph_jobs import job_output
+from pyspark.sql.utils import AnalysisException
+
+from arcflow.plans.graph_jobs import job_home
 from arcflow.plans.rank_jobs import norm_ranks_of_arcs
 from arcflow.session import fingerprint, input_fingerprint
 from arcflow.sources import catalog
@@ -35,11 +37,17 @@ def stored_current_arcs(spark: SparkSession, base_dir: str, out_dir: str | None
     """Merge the changes and store the current arcs; returns graph ids, sizes and the
     stored arc table (read back, so later steps do not recompute the merge)."""
     ids, sizes, arcs = current_arcs(spark, base_dir)
-    out = job_output(spark, "arc_changes_apply", out_dir)
+    out = job_home(spark, "arc_changes_apply", out_dir)
     key = fingerprint(ids, input_fingerprint(catalog.arc_changes(spark, base_dir), catalog.csr_targets(spark, base_dir)))
     path = f"{out}/current_arcs/{key}"
-    arcs.write.mode("overwrite").partitionBy("graph_id").parquet(path)
-    stored = spark.read.parquet(path).select(F.col("graph_id").cast("long"), "src", "dst")
+    # The merge is a function of its inputs: a table already stored under the same
+    # key is the same table and is reused rather than rewritten.
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        arcs.write.partitionBy("graph_id").parquet(path)
+        stored = spark.read.parquet(path)
+    stored = stored.select(F.col("graph_id").cast("long"), "src", "dst")
     return ids, sizes, stored
 
 

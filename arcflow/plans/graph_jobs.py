@@ -8,8 +8,12 @@ Every public function takes ``(spark, base_dir)``, reads the input tables from
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from pyspark.sql.utils import AnalysisException
 
 from arcflow.operators import csr, degrees as deg, sketches
@@ -22,10 +26,18 @@ from arcflow.sources import catalog
 EXPORT_BATCH_ARCS = 200_000_000
 
 
-def job_output(spark: SparkSession, job: str, out_dir: str | None) -> str:
+def job_home(spark: SparkSession, job: str, out_dir: str | None) -> str:
+    """The job's own folder: ``out_dir`` or one under ``spark.checkpoint.dir``."""
     return (out_dir or f"{durable_root(spark)}/arcflow/output/{job}").rstrip("/")
 
 
+def job_output(spark: SparkSession, job: str, out_dir: str | None) -> str:
+    """A new folder for one run of a job, inside the job's folder.  Runs never write
+    into each other's folders, so nothing a user or an earlier run wrote is replaced."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{job_home(spark, job, out_dir)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def sound_graphs(spark: SparkSession, base_dir: str) -> SoundGraphs:
     return CsrCatalog.read(spark, base_dir).sound()
 
@@ -57,11 +69,11 @@ def csr_validation(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     if write:
         out = job_output(spark, "csr_validation", out_dir)
         v = v.persist()
-        v.where(F.col("sound")).select("graph_id", "n_nodes", "n_edges").write.mode("overwrite").parquet(
-            f"{out}/sound_graphs")
+        v.where(F.col("sound")).select("graph_id", "n_nodes", "n_edges").write.parquet(f"{out}/sound_graphs")
+        # One row per unsound graph: a small table.
         bad = F.broadcast(v.where(~F.col("sound")).select("graph_id", "reason"))
-        cat.offsets.join(bad, "graph_id").write.mode("overwrite").parquet(f"{out}/quarantine/offsets")
-        cat.targets.join(bad, "graph_id").write.mode("overwrite").parquet(f"{out}/quarantine/targets")
+        cat.offsets.join(bad, "graph_id").write.parquet(f"{out}/quarantine/offsets")
+        cat.targets.join(bad, "graph_id").write.parquet(f"{out}/quarantine/targets")
     return v
 
 
@@ -89,55 +101,75 @@ def _export_batches(rows: list, budget: int) -> list[list[int]]:
     return batches
 
 
-def export_graphs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> tuple[str, SoundGraphs]:
-    """Decode every sound graph and write ``vertices/graph_id=G`` and ``edges/graph_id=G``.
+def export_graphs(spark: SparkSession, base_dir: str, out_dir: str | None = None
+                  ) -> tuple[dict[int, str], SoundGraphs]:
+    """Decode every sound graph and write its vertex and arc tables as Parquet folders.
+
+    Graphs are written in batches, each batch to a new folder
+    ``batch=<id>/{vertices,edges}/graph_id=G``; once a batch is complete its graphs are
+    recorded in ``_exported`` with the key of the inputs.  A later export of the same
+    inputs reuses the recorded folders and writes only graphs not yet recorded, so a
+    stopped export redoes only what it had not finished; changed inputs get new folders
+    that replace the old ones for readers.  Nothing is deleted.
 
-    Graphs are written in batches; each batch replaces only its own graphs' folders
-    (dynamic partition overwrite) and is then recorded in ``_exported``.  A rerun
-    over the same inputs skips graphs already recorded, so a stopped export redoes
-    only the graphs it had not finished.
+    Returns the folder of every sound graph (graph id -> batch folder) and the graphs.
     """
-    out = job_output(spark, "csr_export_job", out_dir)
+    home = job_home(spark, "csr_export_job", out_dir)
     cat = CsrCatalog.read(spark, base_dir)
-    v = csr_validation(spark, base_dir, out_dir=f"{out}/validation").persist()
+    v = cat.validation().persist()
     sg = cat.sound(v)
     # Keyed to the inputs and to this code, so output of another version is never reused.
     key = fingerprint(input_fingerprint(cat.offsets, cat.targets, cat.sizes),
                       code_fingerprint(export_graphs, _export_batches, csr.decode_arcs, csr.validate))
     try:
-        done = {r.graph_id for r in spark.read.parquet(f"{out}/_exported").where(F.col("key") == key)
-                .select("graph_id").collect()}
+        recorded = spark.read.parquet(f"{home}/_exported").where(F.col("key") == key)
+        folders = {r.graph_id: r.folder for r in recorded.groupBy("graph_id").agg(
+            F.max("folder").alias("folder")).collect()}
     except AnalysisException:
-        done = set()
+        folders = {}
     todo = [r for r in v.where(F.col("sound")).select("graph_id", "n_nodes", "n_edges").collect()
-            if r["graph_id"] not in done]
+            if r["graph_id"] not in folders]
     for batch in _export_batches(todo, EXPORT_BATCH_ARCS):
-        verts = restrict_to_graphs(sg.vertices, batch)
-        arcs = restrict_to_graphs(sg.arc_pairs(), batch)
-        for name, df in (("vertices", verts), ("edges", arcs)):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("graph_id").parquet(f"{out}/{name}"))
+        folder = f"{home}/batch={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        restrict_to_graphs(sg.vertices, batch).write.partitionBy("graph_id").parquet(f"{folder}/vertices")
+        restrict_to_graphs(sg.arc_pairs(), batch).write.partitionBy("graph_id").parquet(f"{folder}/edges")
         # A partitioned write makes no folder for a graph without rows; such graphs get
         # an empty folder that still carries the schema.
-        sizes = {r["graph_id"]: r for r in todo if r["graph_id"] in set(batch)}
-        for g, r in sizes.items():
+        for r in todo:
+            if r["graph_id"] not in set(batch):
+                continue
             if (r["n_edges"] or 0) == 0:
-                spark.createDataFrame([], "src long, dst long").write.mode("overwrite").parquet(
-                    f"{out}/edges/graph_id={g}")
+                spark.createDataFrame([], "src long, dst long").write.parquet(
+                    f"{folder}/edges/graph_id={r['graph_id']}")
             if (r["n_nodes"] or 0) == 0:
-                spark.createDataFrame([], "id long").write.mode("overwrite").parquet(f"{out}/vertices/graph_id={g}")
-        spark.createDataFrame([(g, key) for g in batch], "graph_id long, key string").coalesce(1) \
-            .write.mode("append").parquet(f"{out}/_exported")
+                spark.createDataFrame([], "id long").write.parquet(f"{folder}/vertices/graph_id={r['graph_id']}")
+        spark.createDataFrame([(g, key, folder) for g in batch], "graph_id long, key string, folder string") \
+            .coalesce(1).write.mode("append").parquet(f"{home}/_exported")
+        folders.update({g: folder for g in batch})
     v.unpersist()
-    return out, sg
+    return folders, sg
+
+
+def exported_table(spark: SparkSession, folders: dict[int, str], name: str) -> DataFrame:
+    """The ``vertices`` or ``edges`` rows of the exported graphs, with graph_id."""
+    by_folder: dict[str, list[int]] = {}
+    for g, f in folders.items():
+        by_folder.setdefault(f, []).append(g)
+    out = None
+    for f, gs in sorted(by_folder.items()):
+        part = restrict_to_graphs(
+            spark.read.parquet(f"{f}/{name}").withColumn("graph_id", F.col("graph_id").cast("long")), sorted(gs))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def csr_export_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every sound graph as Parquet folders and return the written arcs
     (graph_id, src, dst): one row per stored arc position, nothing mirrored."""
-    out, sg = export_graphs(spark, base_dir, out_dir)
-    edges = spark.read.parquet(f"{out}/edges").withColumn("graph_id", F.col("graph_id").cast("long"))
-    return restrict_to_graphs(edges, sg.ids).select("graph_id", "src", "dst")
+    folders, _ = export_graphs(spark, base_dir, out_dir)
+    if not folders:
+        return spark.createDataFrame([], "graph_id long, src long, dst long")
+    return exported_table(spark, folders, "edges").select("graph_id", "src", "dst")
 
 
 def csr_from_edges(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -146,25 +178,23 @@ def csr_from_edges(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     sg = sound_graphs(spark, base_dir)
     targets, offsets = csr.encode_csr(sg.arc_pairs(), sg.sizes)
     out = job_output(spark, "csr_from_edges", out_dir)
-    offsets.write.mode("overwrite").parquet(f"{out}/csr_indptr")
-    targets.write.mode("overwrite").parquet(f"{out}/csr_indices")
+    offsets.write.parquet(f"{out}/csr_indptr")
+    targets.write.parquet(f"{out}/csr_indices")
     return spark.read.parquet(f"{out}/csr_indices").select("graph_id", "pos", "src", "target")
 
 
-def read_graph_folders(spark: SparkSession, folder: str, graph_ids: list[int]) -> tuple[DataFrame, list[int]]:
-    """Read ``vertices/graph_id=G`` and ``edges/graph_id=G`` of the listed graphs.
+def read_graph_folders(spark: SparkSession, folders: dict[int, str]) -> tuple[DataFrame, list[int]]:
+    """Read the vertex and edge folders of exported graphs (graph id -> batch folder).
 
     A graph whose vertex folder lacks a 64-bit ``id`` or whose edge folder lacks
     64-bit ``src`` and ``dst`` is rejected before any of its rows are read.  Returns
     per-graph row counts of the accepted graphs and the rejected ids.
     """
-    from pyspark.sql.types import LongType
-
-    accepted, rejected = [], []
-    for g in graph_ids:
+    accepted, rejected = {}, []
+    for g, f in sorted(folders.items()):
         try:
-            vs = spark.read.parquet(f"{folder}/vertices/graph_id={g}").schema
-            es = spark.read.parquet(f"{folder}/edges/graph_id={g}").schema
+            vs = spark.read.parquet(f"{f}/vertices/graph_id={g}").schema
+            es = spark.read.parquet(f"{f}/edges/graph_id={g}").schema
         except AnalysisException:
             rejected.append(g)
             continue
@@ -172,26 +202,27 @@ def read_graph_folders(spark: SparkSession, folder: str, graph_ids: list[int]) -
             "id" in vs.names and isinstance(vs["id"].dataType, LongType)
             and all(c in es.names and isinstance(es[c].dataType, LongType) for c in ("src", "dst"))
         )
-        (accepted if ok else rejected).append(g)
-    v = restrict_to_graphs(spark.read.parquet(f"{folder}/vertices"), accepted)
-    e = restrict_to_graphs(spark.read.parquet(f"{folder}/edges"), accepted)
-    vc = v.groupBy("graph_id").agg(F.count("*").alias("vertex_count"))
-    ec = e.groupBy("graph_id").agg(F.count("*").alias("edge_count"))
-    ids = spark.createDataFrame([(g,) for g in accepted], "graph_id long")
-    counts = (
-        ids.join(vc.withColumn("graph_id", F.col("graph_id").cast("long")), "graph_id", "left")
-        .join(ec.withColumn("graph_id", F.col("graph_id").cast("long")), "graph_id", "left")
-        .select("graph_id", F.coalesce("vertex_count", F.lit(0)).cast("long").alias("vertex_count"),
-                F.coalesce("edge_count", F.lit(0)).cast("long").alias("edge_count"))
-    )
+        if ok:
+            accepted[g] = f
+        else:
+            rejected.append(g)
+    ids = spark.createDataFrame([(g,) for g in sorted(accepted)], "graph_id long")
+    if not accepted:
+        return ids.select("graph_id", F.lit(0).cast("long").alias("vertex_count"),
+                          F.lit(0).cast("long").alias("edge_count")), rejected
+    vc = exported_table(spark, accepted, "vertices").groupBy("graph_id").agg(F.count("*").alias("vertex_count"))
+    ec = exported_table(spark, accepted, "edges").groupBy("graph_id").agg(F.count("*").alias("edge_count"))
+    counts = ids.join(vc, "graph_id", "left").join(ec, "graph_id", "left").select(
+        "graph_id", F.coalesce("vertex_count", F.lit(0)).cast("long").alias("vertex_count"),
+        F.coalesce("edge_count", F.lit(0)).cast("long").alias("edge_count"))
     return counts, rejected
 
 
 def graph_parquet_read(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the exported vertex and edge folders with a schema check: one row per graph
     read, with its vertex and arc counts."""
-    out, sg = export_graphs(spark, base_dir, out_dir)
-    counts, _ = read_graph_folders(spark, out, sg.ids)
+    folders, _ = export_graphs(spark, base_dir, out_dir)
+    counts, _ = read_graph_folders(spark, folders)
     return counts
 
 
@@ -285,10 +316,10 @@ def load_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_profile_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole load job: export the sound graphs as the export job does, then profile every
     listed graph and write the profile as run records (JSON lines)."""
+    export_graphs(spark, base_dir, None if out_dir is None else f"{out_dir.rstrip('/')}/export")
     out = job_output(spark, "load_profile_job", out_dir)
-    export_graphs(spark, base_dir, f"{out}/export")
     prof = load_profile(spark, base_dir)
-    prof.withColumn("engine", F.lit("load_profile")).write.mode("overwrite").json(f"{out}/records")
+    prof.withColumn("engine", F.lit("load_profile")).write.json(f"{out}/records")
     return spark.read.schema(prof.schema).json(f"{out}/records").select(*prof.columns)
 
 

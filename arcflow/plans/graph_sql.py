@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the graph jobs, used by the tests as a second opinion.
+"""Cross-check SQL (DuckDB dialect) for the graph jobs, used by the tests as a second opinion.
 
 Each constant computes the same rows as the job of the same name in
 :mod:`arcflow.plans.graph_jobs` over tables registered as views under their names.

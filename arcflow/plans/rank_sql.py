@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ranking jobs: recursive CTEs, one row per
+"""Cross-check SQL (DuckDB dialect) for the ranking jobs: recursive CTEs, one row per
 vertex and round, each graph stopping on its own rule.  Used by the tests."""
 
 from arcflow.plans.graph_sql import SOUND_ARCS

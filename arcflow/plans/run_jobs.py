@@ -106,10 +106,10 @@ def benchmark_compare_job(spark: SparkSession, base_dir: str, out_dir: str | Non
     results_csv.write_records_csv(records, header, f"{out}/results")
     failed = records.where(F.col("returncode").isNull() | (F.col("returncode") != 0)).select("run_id")
     if failed.limit(1).count() > 0:
-        failed.coalesce(1).write.mode("overwrite").csv(f"{out}/_FAILED")
+        failed.coalesce(1).write.csv(f"{out}/_FAILED")
         log.warning("benchmark compare: some runs failed; see %s/_FAILED", out)
     summary = ops.compare_summary(records)
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
+    summary.write.parquet(f"{out}/summary")
     records.unpersist()
     return spark.read.parquet(f"{out}/summary")
 
@@ -124,11 +124,11 @@ def results_report(spark: SparkSession, folder: str, out_dir: str | None = None)
     rows, errors = results_csv.read_result_files(spark, folder)
     errors = errors.persist()
     if errors.limit(1).count() > 0:
-        errors.write.mode("overwrite").json(f"{out}/errors")
+        errors.write.json(f"{out}/errors")
         for e in errors.limit(20).collect():
             log.error("results report: %s: %s", e["file"], e["error"])
     summary = results_csv.summarise(rows)
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
+    summary.write.parquet(f"{out}/summary")
     errors.unpersist()
     return spark.read.parquet(f"{out}/summary")
 

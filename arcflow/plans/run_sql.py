@@ -1,4 +1,4 @@
-r"""Reference SQL (DuckDB dialect) for the run-analytics and arc-change jobs.
+r"""Cross-check SQL (DuckDB dialect) for the run-analytics and arc-change jobs.
 
 Each constant computes the same rows as the job of the same name over tables
 registered as views under their names; the tests compare the two.

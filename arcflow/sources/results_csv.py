@@ -56,7 +56,7 @@ def write_records_csv(records: DataFrame, header: list[str], path: str) -> None:
     try:
         m = record_map(records)
         cols = [F.col("fields").getItem(k).alias(k) for k in header]
-        (m.orderBy("run_id").select(*cols).write.mode("overwrite")
+        (m.orderBy("run_id").select(*cols).write
          .option("header", True).option("nullValue", "").option("emptyValue", "").csv(path))
     finally:
         spark.conf.set("spark.sql.mapKeyDedupPolicy", prev)

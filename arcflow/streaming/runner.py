@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from arcflow.plans.graph_jobs import job_output
+from arcflow.plans.graph_jobs import job_home
 from arcflow.session import code_fingerprint, fingerprint
 
 # Files taken per micro-batch from a source folder.
@@ -41,7 +41,7 @@ def stream_table(spark: SparkSession, path: str) -> DataFrame:
 def output_root(spark: SparkSession, job: str, source_path: str, out_dir: str | None, *code) -> str:
     """Output folder of a streaming job, one per source and version of the job's code
     (``code``: the functions that define it), so a rerun resumes its own checkpoint."""
-    return f"{job_output(spark, job, out_dir)}/{fingerprint(source_path, code_fingerprint(*code))}"
+    return f"{job_home(spark, job, out_dir)}/{fingerprint(source_path, code_fingerprint(*code))}"
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:

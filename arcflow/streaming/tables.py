@@ -1,15 +1,18 @@
 """Keyed result tables that streaming jobs update from ``foreachBatch``.
 
-A table is a folder of versions ``v=<batch_id>`` plus a ``_commits`` log.  Batch ``b``
-writes version ``b`` as (previous version minus the updated keys) plus the updated
-rows, then appends ``b`` to the log.  Writing the same batch again after a failure
-rewrites the same version from the same previous one, so each micro-batch is applied
-exactly once.  (With a table format that supports MERGE, the same upsert would be a
-single MERGE statement; plain Parquet keeps the library free of extra packages.)
+A table is a folder of versions plus a ``_commits`` log of (version, folder).  Batch
+``b`` writes a new folder holding (the previous version minus the updated keys) plus
+the updated rows, then appends ``(b, folder)`` to the log.  A batch run again after a
+failure starts from the same previous version and writes the same rows to another
+folder, so each micro-batch is applied exactly once; nothing is overwritten.  (With a
+table format that supports MERGE, the same upsert would be a single MERGE statement;
+plain Parquet keeps the library free of extra packages.)
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -39,7 +42,8 @@ class VersionedTable:
         v = self.latest_version() if version is None else version
         if v is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/v={v:012d}")
+        folder = self._commits().where(F.col("version") == v).agg(F.max("folder")).first()[0]
+        return self.spark.read.parquet(folder)
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """Replace the rows whose keys appear in ``updates`` and add the new ones."""
@@ -49,6 +53,7 @@ class VersionedTable:
             new = updates
         else:
             new = prev.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
-        new.write.mode("overwrite").parquet(f"{self.root}/v={batch_id:012d}")
-        self.spark.createDataFrame([(batch_id,)], "version long").write.mode("append").parquet(
+        folder = f"{self.root}/v={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        new.write.parquet(folder)
+        self.spark.createDataFrame([(batch_id, folder)], "version long, folder string").write.mode("append").parquet(
             f"{self.root}/_commits")

@@ -56,7 +56,7 @@ def test_heavy_hitters_bounds_on_skewed_data(spark):
             assert c <= m / 101
 
 
-def test_heavy_hitter_targets_contract(spark):
+def test_heavy_hitter_targets_error_bounds(spark):
     base = data_dir("sf0.01")
     got = {(r.graph_id, r.id): r.est_in_degree for r in graph_jobs.heavy_hitter_targets(spark, base).collect()}
     ind = graph_jobs.in_degrees(spark, base)
