@@ -421,3 +421,29 @@ def csr_database_source(spark: SparkSession, db_path: str, rows_per_partition: i
     parallel tasks, then validated and decoded as the export job does.
     """
     return csr_catalog_from_database(spark, db_path, rows_per_partition).sound().arc_pairs()
+
+
+# ---------------------------------------------------------------- skew report
+
+
+def slice_skew(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sound graph with arcs: arcs, the largest out-slice, its share of the arcs, and
+    the number of join chunks the ranking splits that hub into.
+
+    Read off the offsets alone (no arc is decoded), so it is a cheap check before
+    ranking a new graph: a large share means one source dominates the send step.
+    """
+    from arcflow.operators.pagerank import SALT_CHUNK
+
+    sg = sound_graphs(spark, base_dir)
+    s = sg.slices.where(F.col("arcs") > 0)
+    per = s.groupBy("graph_id").agg(
+        F.sum("arcs").alias("arcs"),
+        F.max("arcs").alias("max_out_degree"),
+        F.max_by("src", F.struct(F.col("arcs"), (-F.col("src")).alias("neg"))).alias("hub"),
+    )
+    return per.select(
+        "graph_id", "arcs", "hub", "max_out_degree",
+        (F.col("max_out_degree") / F.col("arcs")).alias("hub_share"),
+        F.expr(f"(max_out_degree - 1) div {SALT_CHUNK} + 1").alias("hub_chunks"),
+    )

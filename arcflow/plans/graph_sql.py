@@ -215,3 +215,15 @@ SELECT st.graph_id, st.id, msg.msg_sum,
        abs(0.15 / st.n + 0.85 * coalesce(msg.msg_sum, 0.0) - 1.0 / st.n) > 0.01 AS active
 FROM st LEFT JOIN msg USING (graph_id, id)
 """
+
+SLICE_SKEW_SQL = SOUND_ARCS + """,
+ranked AS (
+    SELECT graph_id, id, out_degree,
+           row_number() OVER (PARTITION BY graph_id ORDER BY out_degree DESC, id) AS k,
+           sum(out_degree) OVER (PARTITION BY graph_id) AS arcs
+    FROM outd
+)
+SELECT graph_id, arcs::BIGINT AS arcs, id AS hub, out_degree AS max_out_degree,
+       out_degree::DOUBLE / arcs AS hub_share, (out_degree - 1) // 65536 + 1 AS hub_chunks
+FROM ranked WHERE k = 1
+"""
