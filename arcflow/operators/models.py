@@ -58,15 +58,15 @@ def _pipeline(estimator) -> Pipeline:
     return Pipeline(stages=[*idx, ohe, asm, estimator])
 
 
-def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    held = F.pmod(F.col("run_id"), F.lit(HOLDOUT_MOD)) == 0
+def _split(df: DataFrame, fold: int = 0) -> tuple[DataFrame, DataFrame]:
+    held = F.pmod(F.col("run_id"), F.lit(HOLDOUT_MOD)) == fold
     return df.where(~held), df.where(held)
 
 
-def failure_model(runs: DataFrame, sizes: DataFrame, seed: int = 11) -> DataFrame:
-    """(run_id, failure_probability) for held-out runs."""
+def failure_model(runs: DataFrame, sizes: DataFrame, seed: int = 11, fold: int = 0) -> DataFrame:
+    """(run_id, failure_probability) for held-out runs (``run_id % 5 == fold``)."""
     f = features(runs, sizes).withColumn("label", (F.col("returncode") != 0).cast("double"))
-    train, test = _split(f)
+    train, test = _split(f, fold)
     train = train.where(F.col("returncode").isNotNull())
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxDepth=3, maxIter=40, stepSize=0.1,
                         subsamplingRate=0.8, seed=seed)
@@ -75,14 +75,14 @@ def failure_model(runs: DataFrame, sizes: DataFrame, seed: int = 11) -> DataFram
     return pred.select("run_id", vector_to_array("probability")[1].alias("failure_probability"))
 
 
-def peak_model(runs: DataFrame, sizes: DataFrame, peaks: DataFrame, seed: int = 13) -> DataFrame:
+def peak_model(runs: DataFrame, sizes: DataFrame, peaks: DataFrame, seed: int = 13, fold: int = 0) -> DataFrame:
     """(run_id, predicted_peak_rss_bytes) for held-out runs that have samples.
 
     Trained on the logarithm of the peak, so relative errors are what it minimises.
     """
     f = features(runs, sizes).join(peaks.select("run_id", "peak_rss_bytes"), "run_id")
     f = f.withColumn("label", F.log(F.greatest(F.col("peak_rss_bytes").cast("double"), F.lit(1.0))))
-    train, test = _split(f)
+    train, test = _split(f, fold)
     train = train.where(F.col("peak_rss_bytes") > 0)
     gbt = GBTRegressor(labelCol="label", featuresCol="features", maxDepth=4, maxIter=60, stepSize=0.1, seed=seed)
     model = _pipeline(gbt).fit(train)
