@@ -6,6 +6,8 @@ are in :mod:`arcflow.streaming.change_streams`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,13 +42,22 @@ def stored_current_arcs(spark: SparkSession, base_dir: str, out_dir: str | None
     out = job_home(spark, "arc_changes_apply", out_dir)
     key = fingerprint(ids, input_fingerprint(catalog.arc_changes(spark, base_dir), catalog.csr_targets(spark, base_dir)))
     path = f"{out}/current_arcs/{key}"
-    # The merge is a function of its inputs: a table already stored under the same
-    # key is the same table and is reused rather than rewritten.
+    # The merge is a function of its inputs: a table already stored and recorded
+    # under the same key is the same table and is reused rather than rewritten.
+    schema = "src long, dst long, graph_id long"
     try:
-        stored = spark.read.parquet(path)
+        done = spark.read.parquet(f"{out}/current_arcs/_done").where(F.col("key") == key).count() > 0
     except AnalysisException:
+        done = False
+    if not done:
+        path = f"{path}/{uuid.uuid4().hex[:8]}"
         arcs.write.partitionBy("graph_id").parquet(path)
-        stored = spark.read.parquet(path)
+        spark.createDataFrame([(key, path)], "key string, path string").write.mode("append").parquet(
+            f"{out}/current_arcs/_done")
+    else:
+        path = spark.read.parquet(f"{out}/current_arcs/_done").where(F.col("key") == key).agg(
+            F.max("path")).first()[0]
+    stored = spark.read.schema(schema).parquet(path)
     stored = stored.select(F.col("graph_id").cast("long"), "src", "dst")
     return ids, sizes, stored
 

@@ -33,7 +33,9 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        if v == 0:
+        if abs(v) < 1e-12:
+            # Sums that cancel to about zero (e.g. one minus a rank total) keep only
+            # rounding noise, which depends on summation order.
             return 0.0
         return float(f"{v:.{digits}g}")
     if isinstance(v, dict):
