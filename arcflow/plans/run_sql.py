@@ -283,3 +283,33 @@ SELECT graph_id, src, dst FROM start_pairs ANTI JOIN latest USING (graph_id, src
 UNION ALL
 SELECT graph_id, src, dst FROM latest WHERE op = 'add'
 """
+
+CHANGED_GRAPH_RANK_SQL = ARC_CHANGES_APPLY_SQL.rsplit("SELECT graph_id, src, dst FROM start_pairs", 1)[0] + """,
+cur AS (
+    SELECT graph_id, src, dst FROM start_pairs ANTI JOIN latest USING (graph_id, src, dst)
+    UNION ALL
+    SELECT graph_id, src, dst FROM latest WHERE op = 'add'
+),
+cod AS (SELECT graph_id, src AS id, count(*) AS od FROM cur GROUP BY graph_id, src),
+cv AS (
+    SELECT g.graph_id, r.range AS id, g.n_nodes::DOUBLE AS n, coalesce(cod.od, 0) AS od
+    FROM g, range(g.n_nodes) r LEFT JOIN cod ON cod.graph_id = g.graph_id AND cod.id = r.range
+),
+cr AS (
+    WITH RECURSIVE cr AS (
+        SELECT graph_id, id, n, od, 1.0 / n AS rank, 0 AS it, false AS done FROM cv
+        UNION ALL
+        SELECT p.graph_id, p.id, p.n, p.od, 0.15 / p.n + 0.85 * coalesce(m.msg, 0.0), p.it + 1,
+               sqrt(sum(power(0.15 / p.n + 0.85 * coalesce(m.msg, 0.0) - p.rank, 2))
+                    OVER (PARTITION BY p.graph_id)) <= 0.01
+        FROM cr p LEFT JOIN (
+            SELECT q.graph_id, a.dst AS id, sum(q.rank / q.od) AS msg
+            FROM cr q JOIN cur a ON a.graph_id = q.graph_id AND a.src = q.id
+            WHERE NOT q.done GROUP BY q.graph_id, a.dst
+        ) m ON m.graph_id = p.graph_id AND m.id = p.id
+        WHERE NOT p.done
+    )
+    SELECT * FROM cr
+)
+SELECT graph_id, id, rank / sum(rank) OVER (PARTITION BY graph_id) AS rank FROM cr WHERE done
+"""
