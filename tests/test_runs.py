@@ -45,6 +45,8 @@ def logs(spark, rows):
 
 
 def test_last_result_rules(spark):
+    # Console lines made up for the test: a valid, a carriage-returned, an echoed,
+    # a truncated and an indented result line.
     rows = [
         (1, 1, 'RESULT_JSON={"a": 1}'), (1, 2, 'RESULT_JSON={"a": 2}\r'), (1, 3, 'INFO echo RESULT_JSON={"a": 3}'),
         (2, 1, 'RESULT_JSON={"a": 1}'), (2, 2, 'RESULT_JSON={"a": '),
@@ -55,6 +57,7 @@ def test_last_result_rules(spark):
 
 
 def test_run_record_fields(spark):
+    # Runs, readings and a result line made up for the test.
     runs = spark.createDataFrame([(1, "native_csr", 5, 0), (2, "library_rank", 5, 1), (3, "x", 5, None)],
                                  "run_id long, engine string, graph_id long, returncode int")
     lg = logs(spark, [(1, 1, 'RESULT_JSON={"n_nodes": 10, "n_edges": "7", "total_seconds": 3, "directed": true}')])
@@ -89,6 +92,7 @@ def test_schema_union_first_seen_order(spark):
 
 
 def test_error_classes(spark):
+    # Error lines made up for the test.
     rows = [(1, 1, "ok"), (1, 2, 'Exception in thread "main" java.lang.OutOfMemoryError: Java heap space '),
             (1, 3, "x.YError: later"), (2, 1, "MemoryError: unable to allocate CSR buffer"), (3, 1, "fine")]
     got = {r.run_id: (r.line_no, r.error_class, r.message) for r in ops.log_error_classes(logs(spark, rows)).collect()}
