@@ -70,10 +70,10 @@ def csr_validation(spark: SparkSession, base_dir: str, out_dir: str | None = Non
         out = job_output(spark, "csr_validation", out_dir)
         v = v.persist()
         v.where(F.col("sound")).select("graph_id", "n_nodes", "n_edges").write.parquet(f"{out}/sound_graphs")
-        # One row per unsound graph: a small table.
-        bad = F.broadcast(v.where(~F.col("sound")).select("graph_id", "reason"))
-        cat.offsets.join(bad, "graph_id").write.parquet(f"{out}/quarantine/offsets")
-        cat.targets.join(bad, "graph_id").write.parquet(f"{out}/quarantine/targets")
+        # One row per unsound graph; broadcast after a row-count check.
+        bad = v.where(~F.col("sound")).select("graph_id", "reason")
+        join_small(cat.offsets, bad, "graph_id").write.parquet(f"{out}/quarantine/offsets")
+        join_small(cat.targets, bad, "graph_id").write.parquet(f"{out}/quarantine/targets")
     return v
 
 
