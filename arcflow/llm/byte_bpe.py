@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcflow.llm.pretokens import blocks, chunks, parse_ranks, rank_file, split_text
+from arcflow.llm.pretokens import blocks, chunks, parse_ranks, rank_file, split_chunk
 
 #: Code points of text whose new pre-tokens are merged together, and chunks remembered.
 BLOCK_CHARS = 16_000_000
@@ -72,7 +72,7 @@ class Vocabulary:
         self.ranks = ranks = parse_ranks(content)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.size = max(self.tokens) + 1
-        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = sorted(
             (left * self.size + right, rank)
             for token, rank in ranks.items()
@@ -81,11 +81,11 @@ class Vocabulary:
             and (right := ranks.get(token[cut:])) is not None
         )
         self.pairs, self.merged = np.array(pairs or [(-1, -1)], dtype=np.int64).T.copy()
-        self.seen: dict[str, bytes] = {}
+        self.seen: dict[str | tuple[str], bytes] = {}
 
     def merged_rank(self, left, right) -> np.ndarray:
         """Rank of each pair of tokens merged, -1 where no token has their bytes."""
-        pair = left * self.size + right
+        pair = left.astype(np.int64) * self.size + right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.merged[at], -1)
 
@@ -130,10 +130,10 @@ class Vocabulary:
         ends = np.cumsum(lengths)
         token = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
         n = len(token)
-        piece_of = np.repeat(np.arange(len(pieces)), lengths)
-        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        piece_of = np.repeat(np.arange(len(pieces), dtype=np.int32), lengths)
+        after, before = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
         after[ends - 1] = before[ends - lengths] = -1
-        queued = np.full(n, -1)
+        queued = np.full(n, -1, np.int32)
         inner = np.flatnonzero(after >= 0)
         queued[inner] = self.merged_rank(token[inner], token[inner + 1])
         queue = RankQueue()
@@ -180,11 +180,9 @@ class Vocabulary:
         ids, cuts = token[kept].astype("<u4").tobytes(), cuts.tolist()
         return [ids[start:stop] for start, stop in zip([0, *cuts], cuts)]
 
-    def learn(self, new: set[str]) -> None:
+    def learn(self, new: set) -> None:
         """Encode chunks that no earlier text had."""
-        if len(self.seen) + len(new) > REMEMBERED:
-            self.seen.clear()
-        split = list(map(split_text, new))
+        split = list(map(split_chunk, new))
         ids: dict[str, bytes] = {}
         short = {}
         for piece in set().union(*split):
@@ -204,7 +202,7 @@ class Vocabulary:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         out = []
         for block in blocks(texts, BLOCK_CHARS):
-            new: set[str] = set()
+            new: set = set()
             for text in block:
                 new.update(chunks(text))
             if len(self.seen) + len(new) > REMEMBERED:
@@ -235,7 +233,8 @@ def encode(texts: DataFrame, text_col: str = "text", ranks_path: str | None = No
     def ids_of(text: pd.Series) -> pd.Series:
         return pd.Series(vocabulary(shared.value).encode(text), dtype=object)
 
-    return texts.withColumn("ids", ids_of(F.col(text_col))).withColumn(
+    # Nondeterministic for the optimizer: it then never encodes once for each use of the ids.
+    return texts.withColumn("ids", ids_of.asNondeterministic()(F.col(text_col))).withColumn(
         "n_tokens", (F.octet_length("ids") / 4).cast("long")
     )
 

@@ -104,7 +104,8 @@ def fingerprint_of(text: str) -> Column:
     def made(texts: pd.Series) -> pd.Series:
         return pd.Series(list(map(fingerprint, texts)), dtype=object)
 
-    return made(F.col(text))
+    # Nondeterministic for the optimizer: it then never hashes once for each use of the column.
+    return made.asNondeterministic()(F.col(text))
 
 
 def likeness_of(a: str, b: str) -> Column:

@@ -41,15 +41,29 @@ def split_text(text: str) -> list[str]:
     return _SPLIT.findall(text)
 
 
-def chunks(text: str) -> list[str]:
-    """Cut a text at places where the split pattern always cuts, so that chunks can be cached.
+def chunks(text: str) -> list[str | tuple[str]]:
+    """Cut a text at places where the split pattern always cuts, so that chunks can be remembered.
 
-    A space before a visible character always begins a pre-token, whatever precedes it.
+    A space before a visible character always begins a pre-token, whatever precedes it.  Such a
+    chunk is given without that space; the text's beginning, which has none, as a tuple.
     """
     if _SPACE_THEN_SPACE.search(text):
-        return _BEFORE_WORD.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
+        first, *rest = _BEFORE_WORD.split(text)
+        return [(first,), *[chunk[1:] for chunk in rest]]
+    found = text.split(" ")
+    found[0] = (found[0],)
+    return found
+
+
+def split_chunk(chunk: str | tuple[str]) -> list[str] | tuple[str, ...]:
+    """The pre-tokens of a chunk; words with or without a full stop or comma need no pattern."""
+    if isinstance(chunk, tuple):
+        return _SPLIT.findall(chunk[0])
+    if chunk.isalpha():
+        return (" " + chunk,)
+    if chunk[-1] in ",." and chunk[:-1].isalpha():
+        return " " + chunk[:-1], chunk[-1]
+    return _SPLIT.findall(" " + chunk)
 
 
 def blocks(texts: Iterable[str | None], chars: int) -> Iterator[list[str]]:

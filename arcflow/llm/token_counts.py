@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcflow.llm.pretokens import blocks, chunks, parse_ranks, rank_file, split_text
+from arcflow.llm.pretokens import blocks, chunks, parse_ranks, rank_file, split_chunk
 
 BLOCK_CHARS = 8_000_000
 #: Chunks remembered; a full store starts afresh, which costs time only.
@@ -102,12 +102,12 @@ class Counter:
         self.forget()
 
     def forget(self) -> None:
-        self.place: dict[str, int] = {}
+        self.place: dict[str | tuple[str], int] = {}
         self.tokens, self.scores = np.zeros(0, np.int64), np.zeros(0)
 
-    def learn(self, new: set[str]) -> None:
+    def learn(self, new: set) -> None:
         """Count chunks that no earlier text had."""
-        split = list(map(split_text, new))
+        split = list(map(split_chunk, new))
         distinct = list(set().union(*split))
         number = {piece: i for i, piece in enumerate(distinct)}
         tokens, scores = np.zeros(len(distinct), np.int64), np.zeros(len(distinct))
@@ -129,7 +129,7 @@ class Counter:
         """n_tokens and log_probability of each text."""
         rows = []
         for block in blocks(texts, BLOCK_CHARS):
-            new: set[str] = set()
+            new: set = set()
             for text in block:
                 new.update(chunks(text))
             if len(self.place) + len(new) > REMEMBERED:
