@@ -98,7 +98,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = _fold(5) == 0
     labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.fit(docs.join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels)
     return toxicity.score(docs, model, into="score").select(
         "doc_id",
         held_out.alias("held_out"),

@@ -116,12 +116,18 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 0
     return model
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
+def fit(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "lang",
+    per_language: int = SAMPLE_PER_LANGUAGE,
+) -> LanguageModel:
     """Train on at most about ``per_language`` texts of each language, chosen by hash.
 
     Rows with a null label, or with a text that has no letter, teach nothing.
     """
-    sample = balanced_sample(labelled, text_col, label_col, per_language)
+    sample = balanced_sample(docs, docs, id_col, text_col, label_col, per_language)
     rows = [(text, label) for text, label in sample if has_letter(text)]
     return train([text for text, _ in rows], [label for _, label in rows])
 

@@ -185,13 +185,19 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
 
 
 def fit(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
     per_label: int = SAMPLE_PER_LABEL,
 ) -> ToxicityModel:
-    """Train on about ``per_label`` texts of each label (0 or 1), chosen by hash."""
-    sample = balanced_sample(labelled.where(F.col(label_col).isin(0, 1)), text_col, label_col, per_label)
+    """Train on about ``per_label`` texts of each label (0 or 1), chosen by hash.
+
+    ``labels`` has the labels by id; others than 0 and 1 teach nothing.
+    """
+    known = labels.where(F.col(label_col).isin(0, 1))
+    sample = balanced_sample(docs, known, id_col, text_col, label_col, per_label)
     return train([text for text, _ in sample], [int(label) for _, label in sample])
 
 

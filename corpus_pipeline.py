@@ -19,7 +19,7 @@ from arcflow.session import durable_root
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the model, trained on the labelled ones, doesn't call toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels)
     return toxicity.score(docs, model, into="toxicity").where("toxicity < 0.5").select(*docs.columns)
 
 
