@@ -80,13 +80,19 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
+def _shares(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that a text uses, and the share of its trigrams in each."""
+    counts = subword_counts(text)
+    used = np.flatnonzero(counts)
+    return used.astype(np.int32), (counts[used] / counts.sum()).astype(np.float32)
+
+
 def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 0.5) -> LanguageModel:
     """Fit the embeddings and the softmax; every fifth text calibrates."""
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1)), 1.0, 0.0)
-    counts = np.stack([subword_counts(text) for text in texts]).astype(np.float32)
-    averages = counts / np.maximum(1, counts.sum(axis=1, keepdims=True))
+    averages = [_shares(text) for text in texts]
     wanted = np.array([languages.index(x) for x in labels])
     held = np.arange(len(wanted)) % 5 == 4
     fit = np.flatnonzero(~held)
@@ -97,7 +103,9 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 0
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for batch in np.array_split(random.permutation(fit), max(1, len(fit) // 32)):
-            x = averages[batch]
+            x = np.zeros((len(batch), BUCKETS), np.float32)
+            for row, text in zip(x, batch):
+                row[averages[text][0]] = averages[text][1]
             hidden = x @ embeddings
             error = (_softmax(hidden @ output) - one_hot[batch]) / len(batch)
             into = x.T @ (error @ output.T)
@@ -106,11 +114,12 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 0
     weights = (embeddings @ output).astype(np.float64)
     model = LanguageModel(languages, weights, 1.0, 0.0)
     if held.any():
-        inputs, truth = averages[held] @ weights, wanted[held]
+        sums = [shares @ weights[used] for used, shares in (averages[i] for i in np.flatnonzero(held))]
+        inputs, truth = np.stack(sums), wanted[held]
         rows = np.arange(len(truth))
         loss = lambda t: -np.log(_softmax(inputs / t)[rows, truth] + 1e-12).mean()
         model.temperature = float(min(np.geomspace(0.02, 20, 60), key=loss))
-        p = model.probabilities(averages[held])
+        p = _softmax(inputs / model.temperature)
         right = p.max(axis=1)[p.argmax(axis=1) == truth]
         model.least_confidence = float(np.quantile(right, REJECTED_SHARE)) if len(right) else 0.0
     return model
