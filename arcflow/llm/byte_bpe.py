@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from arcflow.llm.pretokens import blocks, chunks, parse_ranks, rank_file, split_chunk
 
 #: Code points of text whose new pre-tokens are merged together, and chunks remembered.
-BLOCK_CHARS = 16_000_000
-REMEMBERED = 600_000
+BLOCK_CHARS = 6_000_000
+REMEMBERED = 300_000
 #: Bytes from which a pre-token gets its own queue.
 LONG_PIECE = 48
 
