@@ -30,6 +30,9 @@ BUCKET_WIDTH = 64
 # Slices longer than this are exploded in two steps with a redistribution between.
 COARSE_WIDTH = 1 << 16
 
+# Raise this when a rule changes: stored lists of sound graphs are then made anew.
+VALIDATION_VERSION = 1
+
 SOUND = "sound"
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from arcflow.operators import csr
-from arcflow.session import code_fingerprint, durable_root, fingerprint, input_fingerprint
+from arcflow.session import durable_root, fingerprint, input_fingerprint
 from arcflow.sources import catalog
 
 # Above this many graphs, restricting tables to a graph list uses a semi-join instead
@@ -62,7 +62,7 @@ class CsrCatalog:
         """Ids of the graphs that pass validation.
 
         For stored inputs the list is kept under ``spark.checkpoint.dir``, keyed by the
-        input files and the validation code, so jobs over the same tables validate once.
+        input files and the version of the rules, so jobs over the same tables validate once.
         """
         if validation is not None:
             return sorted(r.graph_id for r in validation.where(F.col(csr.SOUND)).select("graph_id").collect())
@@ -70,7 +70,7 @@ class CsrCatalog:
         files = input_fingerprint(self.sizes, self.offsets, self.targets)
         stored = not files[0].startswith("in-memory:")
         path = (f"{durable_root(spark)}/arcflow/sound_graphs/"
-                f"{fingerprint(files, code_fingerprint(csr.validate, csr.offset_stats, csr.target_stats))}")
+                f"{fingerprint(files, csr.VALIDATION_VERSION)}")
         if stored:
             try:
                 return sorted(r.graph_id for r in spark.read.parquet(path).collect())

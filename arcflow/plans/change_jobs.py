@@ -20,6 +20,9 @@ from arcflow.plans.rank_jobs import norm_ranks_of_arcs
 from arcflow.session import fingerprint, input_fingerprint
 from arcflow.sources import catalog
 
+# Raise this when the merge rules change: stored arcs are then merged anew.
+MERGE_VERSION = 1
+
 
 def current_arcs(spark: SparkSession, base_dir: str) -> tuple[list[int], DataFrame, DataFrame]:
     """Sound graphs with at least one change, their sizes, and their current arc set."""
@@ -40,7 +43,9 @@ def stored_current_arcs(spark: SparkSession, base_dir: str, out_dir: str | None
     stored arc table (read back, so later steps do not recompute the merge)."""
     ids, sizes, arcs = current_arcs(spark, base_dir)
     out = job_home(spark, "arc_changes_apply", out_dir)
-    key = fingerprint(ids, input_fingerprint(catalog.arc_changes(spark, base_dir), catalog.csr_targets(spark, base_dir)))
+    cat = CsrCatalog.read(spark, base_dir)
+    inputs = input_fingerprint(catalog.arc_changes(spark, base_dir), cat.sizes, cat.offsets, cat.targets)
+    key = fingerprint(ids, inputs, MERGE_VERSION)
     path = f"{out}/current_arcs/{key}"
     # The merge is a function of its inputs: a table already stored and recorded
     # under the same key is the same table and is reused rather than rewritten.

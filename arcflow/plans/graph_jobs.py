@@ -19,11 +19,13 @@ from pyspark.sql.utils import AnalysisException
 from arcflow.operators import csr, degrees as deg, sketches
 from arcflow.operators.graph import CsrCatalog, SoundGraphs, restrict_to_graphs
 from arcflow.operators.skew import split_hot_join
-from arcflow.session import code_fingerprint, durable_root, fingerprint, input_fingerprint, join_small
+from arcflow.session import durable_root, fingerprint, input_fingerprint, join_small
 from arcflow.sources import catalog
 
 # Graphs are exported in batches holding about this many arcs (a larger graph alone).
 EXPORT_BATCH_ARCS = 200_000_000
+# Raise this when the exported tables change: graphs are then written anew.
+EXPORT_VERSION = 1
 
 
 def job_home(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -118,9 +120,7 @@ def export_graphs(spark: SparkSession, base_dir: str, out_dir: str | None = None
     cat = CsrCatalog.read(spark, base_dir)
     v = cat.validation().persist()
     sg = cat.sound(v)
-    # Keyed to the inputs and to this code, so output of another version is never reused.
-    key = fingerprint(input_fingerprint(cat.offsets, cat.targets, cat.sizes),
-                      code_fingerprint(export_graphs, _export_batches, csr.decode_arcs, csr.validate))
+    key = fingerprint(input_fingerprint(cat.offsets, cat.targets, cat.sizes), EXPORT_VERSION, csr.VALIDATION_VERSION)
     try:
         recorded = spark.read.parquet(f"{home}/_exported").where(F.col("key") == key)
         folders = {r.graph_id: r.folder for r in recorded.groupBy("graph_id").agg(

@@ -12,6 +12,7 @@ import hashlib
 import json
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,30 +45,21 @@ def fingerprint(*parts: object) -> str:
 
 
 def input_fingerprint(*frames: DataFrame) -> list[str]:
-    """Key durable state to its inputs: the sorted input files of the given DataFrames.
+    """Key durable state to its inputs: path, size and modification time of their files.
 
-    Spark writes new part-file names whenever a table is rewritten, so the file list
-    changes with the data.  A DataFrame built in memory has no files; it gets a fresh
-    random key, so its state is never reused by another run.
+    A table replaced in place therefore gets new state.  A DataFrame built in memory has
+    no files; it gets a fresh random key, so its state is never reused by another run.
     """
     files: set[str] = set()
     for df in frames:
         found = df.inputFiles()
         if not found:
             return [f"in-memory:{uuid.uuid4()}"]
-        files.update(found)
-    return sorted(files)
-
-
-def code_fingerprint(*funcs) -> str:
-    """Hash of the bytecode and constants of the given functions, so that state written
-    by a different version of an iterative step is never resumed."""
-    h = hashlib.sha256()
-    for f in funcs:
-        code = f.__code__
-        h.update(code.co_code)
-        h.update(repr(code.co_consts).encode())
-    return h.hexdigest()[:16]
+        files.update(unquote(f) for f in found)
+    # Without its content column, this source only lists the files.
+    listed = frames[0].sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).load(sorted(files))
+    stamps = listed.select("path", "length", F.unix_micros("modificationTime").alias("changed")).collect()
+    return sorted(f"{r.path}:{r.length}:{r.changed}" for r in stamps)
 
 
 def join_small(

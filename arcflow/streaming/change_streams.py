@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.utils import AnalysisException
 
 from arcflow.functions.formatting import utc_instant, utc_wall
 from arcflow.operators import changes as ops
@@ -31,7 +32,7 @@ def dedup_changes_stream(spark: SparkSession, source: str, out_dir: str | None =
     State holds every change id seen (late changes are kept however late), so a
     restart never emits a change twice.
     """
-    root = output_root(spark, "arc_change_dedup", source, out_dir, dedup_changes_stream, ops.normalise)
+    root = output_root(spark, "arc_change_dedup", source, out_dir)
     deduped = ops.normalise(stream_table(spark, source)).dropDuplicates(["change_id"])
     writer = deduped.writeStream.format("parquet").option("path", f"{root}/data").outputMode("append")
     run_to_end(writer, f"{root}/_checkpoint")
@@ -47,7 +48,7 @@ def arc_change_dedup(spark: SparkSession, base_dir: str, out_dir: str | None = N
 def streaming_degree_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running counts of arcs added and removed per vertex, as source and as target."""
     data = dedup_changes_stream(spark, table_path(base_dir, "arc_changes"), out_dir)
-    root = output_root(spark, "streaming_degree_counts", data, out_dir, streaming_degree_counts, ops.count_roles)
+    root = output_root(spark, "streaming_degree_counts", data, out_dir)
     ch = stream_table(spark, data)
     ends = ch.select("graph_id", F.col("src").alias("id"), F.lit("out").alias("role"), "op").unionByName(
         ch.select("graph_id", F.col("dst").alias("id"), F.lit("in").alias("role"), "op"))
@@ -62,27 +63,45 @@ def streaming_degree_counts(spark: SparkSession, base_dir: str, out_dir: str | N
     return out
 
 
+def _rows_of(spark: SparkSession, path: str) -> int:
+    """Number of rows of a table that may not exist yet."""
+    try:
+        return spark.read.parquet(path).count()
+    except AnalysisException:
+        return 0
+
+
 def windowed_arc_activity(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly on-time adds and removes per graph, plus the late changes of each hour."""
     data = dedup_changes_stream(spark, table_path(base_dir, "arc_changes"), out_dir)
-    root = output_root(spark, "windowed_arc_activity", data, out_dir, windowed_arc_activity, ops.is_late)
+    root = output_root(spark, "windowed_arc_activity", data, out_dir)
     ch = stream_table(spark, data).withColumn("late", ops.is_late())
     # Late changes are written to a side table, not counted in the windows.
     late_writer = (ch.where("late").writeStream.format("parquet").option("path", f"{root}/late")
                    .outputMode("append"))
     run_to_end(late_writer, f"{root}/_checkpoint_late")
-    wall = isinstance(ch.schema["event_time"].dataType, TimestampNTZType)
-    on_time = ch.where(~F.col("late")).withColumn(
-        "event_at", utc_instant(F.col("event_time")) if wall else F.col("event_time"))
+    # All files that are there go into one micro-batch: the watermark of an earlier one would
+    # drop on-time changes, since files of deduplicated changes aren't in time order.
+    backlog = stream_table(spark, data, max_files=None).where(~ops.is_late())
+    wall = isinstance(backlog.schema["event_time"].dataType, TimestampNTZType)
+    on_time = backlog.withColumn("event_at", utc_instant(F.col("event_time")) if wall else F.col("event_time"))
     windows = on_time.withWatermark("event_at", WATERMARK).groupBy(
         "graph_id", F.window("event_at", WINDOW).alias("w")).agg(
         F.count_if(F.col("op") == "add").alias("adds"),
         F.count_if(F.col("op") == "remove").alias("removes"),
     ).select("graph_id", (utc_wall(F.col("w.start")) if wall else F.col("w.start")).alias("window_start"),
              "adds", "removes")
-    table = VersionedTable(spark, f"{root}/windows", ["graph_id", "window_start"])
-    writer = windows.writeStream.outputMode("update").foreachBatch(lambda df, b: table.upsert(df, b))
-    run_to_end(writer, f"{root}/_checkpoint_windows")
+    recounts = _rows_of(spark, f"{root}/recounts")
+    while True:
+        count = f"{root}/count-{recounts}"
+        table = VersionedTable(spark, f"{count}/windows", ["graph_id", "window_start"])
+        writer = windows.writeStream.outputMode("update").foreachBatch(table.upsert)
+        if not run_to_end(writer, f"{count}/_checkpoint"):
+            break
+        # A file delivered long after its changes were ingested met closed windows: count
+        # everything anew, in one micro-batch, so that no on-time change is lost.
+        spark.createDataFrame([(recounts,)], "count int").write.mode("append").parquet(f"{root}/recounts")
+        recounts += 1
     win = table.read()
     if win is None:
         win = spark.createDataFrame([], "graph_id long, window_start timestamp, adds long, removes long")

@@ -15,14 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from arcflow.plans.graph_jobs import job_home
-from arcflow.session import code_fingerprint, fingerprint
+from arcflow.session import fingerprint, input_fingerprint
 
 # Files taken per micro-batch from a source folder.
 MAX_FILES_PER_TRIGGER = 64
 
 
-def stream_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table read as a stream with its stored schema.
+def _is_single_file(path: str, files: list[str]) -> bool:
+    return len(files) == 1 and files[0].rsplit("/", 1)[-1] == path.rstrip("/").rsplit("/", 1)[-1]
+
+
+def stream_table(spark: SparkSession, path: str, max_files: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """A Parquet table read as a stream with its stored schema, ``max_files`` at a time
+    (None: all files that are there in one micro-batch).
 
     A table stored as a folder is streamed as it is; a table stored as a single file
     is streamed from its folder with a file-name filter (a stream source needs a
@@ -30,23 +35,36 @@ def stream_table(spark: SparkSession, path: str) -> DataFrame:
     """
     batch = spark.read.parquet(path)
     files = batch.inputFiles()
-    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
+    reader = spark.readStream.schema(batch.schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     path = path.rstrip("/")
     folder, name = path.rsplit("/", 1)
-    if len(files) == 1 and files[0].rsplit("/", 1)[-1] == name:
+    if _is_single_file(path, files):
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def output_root(spark: SparkSession, job: str, source_path: str, out_dir: str | None, *code) -> str:
-    """Output folder of a streaming job, one per source and version of the job's code
-    (``code``: the functions that define it), so a rerun resumes its own checkpoint."""
-    return f"{job_home(spark, job, out_dir)}/{fingerprint(source_path, code_fingerprint(*code))}"
+def output_root(spark: SparkSession, job: str, source_path: str, out_dir: str | None, version: int = 1) -> str:
+    """Output folder of a streaming job, one per source and ``version`` of the job, so a
+    rerun, also in another process, resumes its own checkpoint.
+
+    A folder gains files and stays the same source.  A table stored as a single file can
+    only change by being replaced, and is then another source.
+    """
+    table = spark.read.parquet(source_path)
+    single = _is_single_file(source_path, table.inputFiles())
+    source = input_fingerprint(table) if single else source_path
+    return f"{job_home(spark, job, out_dir)}/{fingerprint(source, version)}"
+
 
+def run_to_end(writer: DataStreamWriter, checkpoint: str) -> int:
+    """Start ``writer`` with ``availableNow`` and wait for it to finish.
 
-def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Start ``writer`` with ``availableNow`` and wait for it to finish."""
+    Returns how many rows (partial aggregates) came too late for the watermark.
+    """
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    return sum(s.numRowsDroppedByWatermark for p in q.recentProgress for s in p.stateOperators)

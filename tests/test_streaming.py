@@ -1,7 +1,7 @@
 """Streaming jobs: the final tables equal the batch results, across restarts and
 over input that arrives in several files."""
 
-import shutil
+from pyspark.sql import functions as F
 
 from arcflow.operators import changes, runs
 from arcflow.sources import catalog
@@ -62,3 +62,30 @@ def test_restart_after_new_file_counts_each_change_once(spark, tmp_path):
     b.unionByName(a.limit(20)).coalesce(1).write.mode("append").parquet(f"{folder}/arc_changes.parquet")
     got = change_streams.streaming_degree_counts(spark, folder, out_dir=out)
     assert bag(got) == bag(changes.degree_counts(changes.dedup(df)))
+
+
+def test_hourly_windows_keep_on_time_changes_in_any_file_order(spark, tmp_path):
+    base = data_dir("sf0.001")
+    df = catalog.read_table(spark, base, "arc_changes")
+    folder = str(tmp_path / "tables")
+    # Over 128 files, none of them in time order.
+    df.repartition(140, "change_id").write.parquet(f"{folder}/arc_changes.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        got = change_streams.windowed_arc_activity(spark, folder, out_dir=str(tmp_path / "out"))
+        total = got.agg(F.sum(F.col("adds") + F.col("removes") + F.col("late"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert total == df.select("change_id").distinct().count()
+
+
+def test_hourly_windows_count_changes_delivered_after_their_window_closed(spark, tmp_path):
+    df = catalog.read_table(spark, data_dir("sf0.001"), "arc_changes").dropDuplicates(["change_id"])
+    folder, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    middle = df.agg(F.percentile_approx("change_id", 0.5)).first()[0]
+    for part in (df.where(F.col("change_id") > middle), df.where(F.col("change_id") <= middle)):
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/arc_changes.parquet")
+        got = change_streams.windowed_arc_activity(spark, folder, out_dir=out)
+    total = got.agg(F.sum(F.col("adds") + F.col("removes") + F.col("late"))).first()[0]
+    assert total == df.count()
