@@ -248,3 +248,24 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
         return ids.map(vocabulary(shared.value).decode, na_action="ignore")
 
     return encoded.withColumn("decoded", bytes_of(F.col("ids")))
+
+
+def round_trip(texts: DataFrame, text_col: str = "text", ranks_path: str | None = None) -> DataFrame:
+    """Add ``ids``, ``n_tokens`` and ``decoded`` to each row, as ``encode`` and ``decode`` do.
+
+    Both run in one Python worker, so that a core holds one vocabulary instead of two.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(rank_file(ranks_path))
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(text: pd.Series) -> pd.DataFrame:
+        known = vocabulary(shared.value)
+        ids = known.encode(text)
+        return pd.DataFrame({"ids": ids, "decoded": list(map(known.decode, ids))}, dtype=object)
+
+    return (
+        texts.withColumn("ids", both.asNondeterministic()(F.col(text_col)))
+        .withColumn("decoded", F.col("ids.decoded"))
+        .withColumn("ids", F.col("ids.ids"))
+        .withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    )

@@ -68,7 +68,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes they decode to."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    both = byte_bpe.decode(byte_bpe.encode(docs))
+    both = byte_bpe.round_trip(docs)
     return both.select(
         "doc_id",
         "n_tokens",

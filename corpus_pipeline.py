@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, with the size in bytes that they decode to."""
-    encoded = byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "source", "text")))
+    encoded = byte_bpe.round_trip(docs.select("doc_id", "source", "text"))
     return encoded.select(
         "doc_id", "source", "n_tokens", "ids", F.octet_length("decoded").alias("n_bytes")
     )

@@ -196,3 +196,13 @@ def test_fingerprint_follows_its_definition():
     hashes = [xxhash.xxh64_intdigest(" ".join(lower[i : i + 3]), 42) for i in range(len(lower) - 2)]
     wanted = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
     assert simhash.fingerprint(" ".join(words)) == wanted
+
+
+def test_bpe_round_trip_equals_encoding_then_decoding(spark):
+    rows = [(1, "Hello  w\u00f6rld 123\n", 5), (2, None, 6), (3, "", 7), (4, "a" * 5000 + " \U0001f600", 8)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, decoded int")
+    both = byte_bpe.round_trip(texts).orderBy("doc_id")
+    apart = byte_bpe.decode(byte_bpe.encode(texts)).orderBy("doc_id")
+    columns = ["doc_id", "ids", "n_tokens", "decoded"]
+    assert both.select(*columns).collect() == apart.select(*columns).collect()
+    assert [bytes(r.decoded).decode() for r in both.collect()] == [t or "" for _, t, _ in rows]
