@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from pyspark.sql.utils import AnalysisException
 
-from arcflow.operators import csr, degrees as deg, sketches
+from arcflow.operators import components, csr, degrees as deg, sketches
 from arcflow.operators.graph import CsrCatalog, SoundGraphs, restrict_to_graphs
 from arcflow.operators.skew import split_hot_join
 from arcflow.session import durable_root, fingerprint, input_fingerprint, join_small
@@ -361,6 +361,15 @@ def undirected_symmetry_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return deg.symmetry(sg.arcs, sg.sizes)
 
 
+def connected_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(graph_id, id, component) for every vertex of every sound graph, arcs read without
+    direction; component is the smallest vertex reachable, the vertex itself if isolated."""
+    sg = sound_graphs(spark, base_dir)
+    linked = components.connected_components(sg.arc_pairs(), by=["graph_id"]).withColumnRenamed("vertex", "id")
+    return sg.vertices.join(linked, ["graph_id", "id"], "left").select(
+        "graph_id", "id", F.coalesce("component", "id").alias("component"))
+
+
 # ---------------------------------------------------------------- bounded-memory summaries
 
 # Misra-Gries counters kept per graph and partition: estimates are within m / 2001.
