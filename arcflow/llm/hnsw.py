@@ -91,41 +91,27 @@ def choose_links(vectors: np.ndarray, nodes: np.ndarray, products: np.ndarray, m
 
 
 def _link_back(links: np.ndarray, vectors: np.ndarray, new: np.ndarray, targets: np.ndarray) -> None:
-    """Give each target a link to the new node, in a free place or for its weakest link."""
+    """Offer each target a link to the new node; a full target chooses among old and new links.
+
+    Dropping the weakest instead would cut the links between clusters first.
+    """
     source = np.repeat(new, targets.shape[1])
     target = targets.ravel()
     source, target = source[target >= 0], target[target >= 0]
     order = np.argsort(target, kind="stable")
     source, target = source[order], target[order]
     turn = np.arange(len(target)) - np.searchsorted(target, target)
-    for k in range(int(turn.max(initial=-1)) + 1):
-        s, t = source[turn == k], target[turn == k]
-        held = np.einsum("qed,qd->qe", vectors[links[t]], vectors[t])
-        held[links[t] < 0] = -np.inf
-        weakest = held.argmin(axis=1)
-        better = np.einsum("qd,qd->q", vectors[s], vectors[t]) > held[np.arange(len(t)), weakest]
-        links[t[better], weakest[better]] = s[better]
-
-
-def build_layer(vectors: np.ndarray, most: int) -> np.ndarray:
-    """Neighbour numbers of each node, inserted in order in growing batches."""
-    n = len(vectors)
-    links = np.full((n, most), -1)
-    done = 1
-    while done < n:
-        new = np.arange(done, min(n, done + min(TOGETHER, done)))
-        entries = np.zeros((len(new), 1), int)
-        nodes, products = search_layer(vectors[:done], links[:done], vectors[new], entries, BUILD_WIDTH)
-        fellows = vectors[new] @ vectors[new].T
-        fellows[np.triu_indices(len(new))] = -np.inf
-        products = np.concatenate((products, fellows), axis=1)
-        nodes = np.concatenate((nodes, np.where(fellows > -np.inf, new, -1)), axis=1)
-        order = np.argsort(-products, axis=1, kind="stable")[:, :BUILD_WIDTH]
+    for start in range(0, int(turn.max(initial=-1)) + 1, LINKS):
+        now = (turn >= start) & (turn < start + LINKS)
+        t, row = np.unique(target[now], return_inverse=True)
+        offered = np.full((len(t), LINKS), -1)
+        offered[row, turn[now] - start] = source[now]
+        nodes = np.concatenate((links[t], offered), axis=1)
+        products = np.einsum("qed,qd->qe", vectors[nodes], vectors[t])
+        products[nodes < 0] = -np.inf
+        order = np.argsort(-products, axis=1, kind="stable")
         nodes, products = np.take_along_axis(nodes, order, 1), np.take_along_axis(products, order, 1)
-        links[new, : most // 2] = choose_links(vectors, nodes, products, most // 2)
-        _link_back(links, vectors, new, links[new, : most // 2].copy())
-        done = new[-1] + 1
-    return links
+        links[t] = choose_links(vectors, nodes, products, links.shape[1])
 
 
 class Graph:
@@ -140,16 +126,50 @@ class Graph:
         sizes = [len(vectors)]
         while sizes[-1] > 4 * LINKS:
             sizes.append(sizes[-1] // LINKS)
-        return cls(vectors, [build_layer(vectors[:size], 2 * LINKS) for size in sizes])
+        graph = cls(vectors, [])
+        for size in reversed(sizes):
+            graph.layers.insert(0, graph._layer_below(size))
+        return graph
+
+    def _layer_below(self, size: int) -> np.ndarray:
+        """Neighbour numbers of the first ``size`` nodes, for a layer under the present ones.
+
+        It starts as a copy of the layer above.  The other nodes are inserted in order, in growing
+        batches, each from the node that a search of the layers above finds.
+        """
+        vectors, most = self.vectors[:size], 2 * LINKS
+        links = np.full((size, most), -1)
+        done = 1
+        if self.layers:
+            done = len(self.layers[0])
+            links[:done] = self.layers[0]
+        while done < size:
+            new = np.arange(done, min(size, done + min(TOGETHER, done)))
+            entries = self._descend(vectors[new], self.layers)
+            nodes, products = search_layer(vectors[:done], links[:done], vectors[new], entries, BUILD_WIDTH)
+            fellows = vectors[new] @ vectors[new].T
+            fellows[np.triu_indices(len(new))] = -np.inf
+            products = np.concatenate((products, fellows), axis=1)
+            nodes = np.concatenate((nodes, np.where(fellows > -np.inf, new, -1)), axis=1)
+            order = np.argsort(-products, axis=1, kind="stable")[:, :BUILD_WIDTH]
+            nodes, products = np.take_along_axis(nodes, order, 1), np.take_along_axis(products, order, 1)
+            links[new, : most // 2] = choose_links(vectors, nodes, products, most // 2)
+            _link_back(links, vectors, new, links[new, : most // 2].copy())
+            done = new[-1] + 1
+        return links
+
+    def _descend(self, queries: np.ndarray, layers: list[np.ndarray]) -> np.ndarray:
+        """The node at which each query enters the layer under ``layers``."""
+        entries = np.zeros((len(queries), 1), int)
+        for links in reversed(layers):
+            nodes, _ = search_layer(self.vectors[: len(links)], links, queries, entries, BUILD_WIDTH)
+            entries = nodes[:, :1]
+        return entries
 
     def search(self, queries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The best nodes for each query: down the layers from the sparsest."""
-        entries = np.zeros((len(queries), 1), int)
-        for links in self.layers[:0:-1]:
-            nodes, _ = search_layer(self.vectors[: len(links)], links, queries, entries, EXPAND + 1)
-            entries = nodes[:, :1]
         width = max(SEARCH_WIDTH, 2 * count)
-        return search_layer(self.vectors, self.layers[0], queries, entries, width)
+        return search_layer(self.vectors, self.layers[0], queries, self._descend(queries, self.layers[1:]), width)
 
 
 def same_length(vectors: np.ndarray) -> np.ndarray:
@@ -250,8 +270,10 @@ def search(
                 part = block.iloc[start : start + TOGETHER]
                 asked = np.stack(part.vector)
                 nodes, _ = graph.search(np.column_stack((asked, np.zeros(len(asked)))).astype(np.float32), count)
-                nodes = nodes[:, : count + 1]
                 exact = np.einsum("qed,qd->qe", vectors[nodes], asked)
+                exact[nodes < 0] = -np.inf
+                best = np.argsort(-exact, axis=1, kind="stable")[:, : count + 1]
+                nodes, exact = np.take_along_axis(nodes, best, 1), np.take_along_axis(exact, best, 1)
                 for query, found, scores in zip(part.id, nodes, exact):
                     rows = [
                         (query, other, score)

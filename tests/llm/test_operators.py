@@ -92,6 +92,24 @@ def test_neighbours_have_high_recall_and_skip_unusable_vectors(spark):
     assert hnsw.search(hnsw.build_index(table.limit(0)), table).count() == 0
 
 
+@pytest.mark.parametrize("clusters", [0, 3, 40])
+def test_full_shards_have_high_recall(spark, clusters):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(hnsw.SHARD_ROWS, 32))
+    if clusters:  # groups of near copies
+        vectors = rng.normal(size=(clusters, 32))[rng.integers(clusters, size=len(vectors))] + 0.001 * vectors
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    index = hnsw.build_index(table)
+    assert index.count() == 1
+    found = hnsw.search(index, table.where("vec_id % 20 = 0")).toPandas()
+    products = vectors[::20] @ vectors.T
+    products[np.arange(len(products)), np.arange(0, len(vectors), 20)] = -np.inf
+    wanted = np.argsort(-products, axis=1)[:, :20]
+    hits = sum(len(set(wanted[query // 20]) & set(group.vec_id)) for query, group in found.groupby("query_id"))
+    print(f"{clusters} clusters: recall {hits / wanted.size:.4f}")
+    assert hits >= 0.9 * wanted.size
+
+
 def test_mix_meets_targets_and_repeats_small_sources(spark):
     rows = [(i, "w " * (i % 7), s) for i, s in enumerate(["a"] * 300 + ["b"] * 20 + [None] * 30)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
