@@ -145,14 +145,21 @@ def near_duplicates(
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their near-duplicate component.
+    """One row of ``docs`` for each near-duplicate component: the one of smallest id, null last.
 
-    Rows with a null id have no group and stay.
+    Rows are told apart by id and text, so different texts may share an id.  Of repeated rows
+    with the same id and text, any one is kept.
     """
-    copies = (
-        near_duplicates(docs, id_col, text_col)
-        .where(F.col(id_col) != F.col("component_id"))
-        .select(id_col)
-        .distinct()
+    digest = F.xxhash64(text_col)
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), digest.alias("digest"))
+    marked = (
+        near_duplicates(docs.select(row.alias("row"), text_col), "row", text_col)
+        .groupBy("row")
+        .agg(F.count("*").alias("rows"), F.first(F.col("row").eqNullSafe(F.col("component_id"))).alias("kept"))
+        .where("rows > 1 OR NOT kept")
+        .select(F.col("row.id").alias("marked_id"), F.col("row.digest").alias("marked_digest"), "kept")
+        .checkpoint()
     )
-    return docs.join(copies, id_col, "left_anti")
+    same = docs[id_col].eqNullSafe(F.col("marked_id")) & (F.xxhash64(docs[text_col]) == F.col("marked_digest"))
+    repeated = docs.join(marked.where("kept"), same, "left_semi").dropDuplicates([id_col, text_col])
+    return docs.join(marked, same, "left_anti").unionByName(repeated)

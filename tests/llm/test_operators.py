@@ -175,6 +175,25 @@ def test_simhash_components_equal_brute_force(spark):
                 assert top(a) == top(b)
 
 
+def test_one_row_of_each_component_stays(spark):
+    # Made-up texts; ids are shared, repeated and missing.
+    rows = [
+        (1, "the first text of all"),
+        (2, "the first text of all"),
+        (2, "a text found nowhere else"),
+        (3, "three equal rows here"),
+        (3, "three equal rows here"),
+        (3, "three equal rows here"),
+        (None, "never had any id"),
+        (None, "never had any id"),
+        (None, "the first text of all"),
+        (None, "one more lonely line"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((tuple(r) for r in simhash.keep_one(docs).collect()), key=str)
+    assert kept == sorted({rows[0], rows[2], rows[3], rows[6], rows[9]}, key=str)
+
+
 def test_languages_and_toxicity_learn_from_few_texts():
     english, german = "the thing is what they think", "der dicht nicht und schnell euch"
     model = language_id.train([english, german] * 40, ["en", "de"] * 40)
