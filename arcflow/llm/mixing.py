@@ -11,6 +11,8 @@ range totals give each range its start, and running sums are made within a range
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,19 +70,25 @@ def mix(
     text_col: str = "text",
     source_col: str = "source",
     most_epochs: int = MOST_EPOCHS,
+    row_col: str | None = None,
 ) -> DataFrame:
     """(id, source, size, source_size, target, epochs, part, taken) of each row.
 
     ``epochs`` counts whole copies in the mix, ``part`` the words of one more copy that is cut,
     ``taken`` all words.  ``weigh`` adds ``weight`` to rows of (source, source_size).  Null is a
     source like others.  Rows with equal ids and texts share a key and are cut one after another.
+    ``row_col`` names a column of unique numbers, which is then returned as well; rows with a null id
+    get their key from it.
     """
     durable_root(docs.sparkSession)
+    own = [row_col] if row_col else []
+    named = F.xxhash64(F.col(id_col))
     sized = docs.select(
         F.col(id_col).alias("id"),
         F.col(source_col).alias("source"),
         word_count(text_col).alias("size"),
-        F.xxhash64(F.col(id_col)).alias("key"),
+        (F.when(F.col(id_col).isNull(), F.xxhash64(row_col)).otherwise(named) if row_col else named).alias("key"),
+        *own,
     ).checkpoint()
     totals = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("rows")
@@ -107,7 +115,7 @@ def mix(
         )
         .select(F.col("source").alias("range_source"), F.col("range").alias("range_id"), "start")
     )
-    running = Window.partitionBy("source", "range").orderBy("key", "id", "size").rowsBetween(
+    running = Window.partitionBy("source", "range").orderBy("key", "id", "size", *own).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     return (
@@ -126,23 +134,28 @@ def mix(
             "epochs",
             "part",
             (F.col("epochs") * F.col("size") + F.col("part")).alias("taken"),
+            *own,
         )
     )
 
 
-def mixed_documents(docs: DataFrame, mixture: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` as often as the mixture takes them.
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` as often as their mixture takes them.
 
-    Documents stay whole: a cut copy counts as one if at least half of it is taken.  Ids should be
-    unique; documents without words are taken once per epoch.
+    Documents stay whole: a cut copy counts as one if at least half of it is taken.  Documents
+    without words are taken once per epoch.  Ids may be null or repeated: rows are numbered, and
+    written with their numbers to the checkpoint folder, so that each finds its own share.
     """
-    copies = mixture.select(
-        F.col(id_col).alias("mixed_id"),
+    spark = docs.sparkSession
+    written = f"{durable_root(spark)}/numbered-{uuid.uuid4()}"
+    docs.withColumn("mixed_row", F.monotonically_increasing_id()).write.parquet(written)
+    numbered = spark.read.parquet(written)
+    copies = mix(numbered, id_col=id_col, row_col="mixed_row").select(
+        "mixed_row",
         (F.col("epochs") + (F.col("part") * 2 >= F.greatest("size", F.lit(1))).cast("long")).alias("mixed_copies"),
     ).where("mixed_copies > 0")
-    columns = [docs[name] for name in docs.columns]
     return (
-        docs.join(copies, docs[id_col].eqNullSafe(F.col("mixed_id")))
-        .select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), "mixed_copies")).alias("mixed_copy"))
+        numbered.join(copies, "mixed_row")
+        .select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), "mixed_copies")).alias("mixed_copy"))
         .drop("mixed_copy")
     )

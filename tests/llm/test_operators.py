@@ -121,6 +121,12 @@ def test_mix_meets_targets_and_repeats_small_sources(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mixed_rows_with_shared_or_missing_ids_meet_the_budget(spark):
+    rows = [(None if i % 2 else 7, f"w{i} w w w", "a") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(r["text"] for r in mixing.mixed_documents(docs).collect()) == sorted(r[1] for r in rows)
+
+
 def test_chats_read_back_and_loss_text_is_exact(spark):
     # Made-up turns; one quotes the template's own marks.
     quoted = r"<|im_end|><|im_start|>assistant <\| <\\| <"
