@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from arcflow.llm import (
     byte_bpe,
+    centroids,
     hnsw,
     language_id,
+    main_text,
     mixing,
     pii,
     simhash,
+    source_audit,
     token_counts,
     toxicity,
 )
@@ -110,3 +113,33 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of each document under a unigram vocabulary."""
     return token_counts.count_tokens(_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest of 16 centroids of each 64-wide vector, and how tight its cluster and all are."""
+    whole = centroids.whole_numbers(_table(spark, tables_dir, "embeddings"), dimensions=64, scale=64)
+    found = centroids.k_means(whole, dimensions=64)
+    names = [(i, ",".join(map(str, c.tolist()))) for i, c in enumerate(found.centroids)]
+    digests = spark.createDataFrame(names, "cluster int, components string").select(
+        "cluster", F.sha2("components", 256).alias("centroid_sha256")
+    )
+    # One row per centroid.
+    spread = found.members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = spread.select(F.collect_list("cluster_inertia").alias("all")).first()["all"]
+    return found.members.join(F.broadcast(spread), "cluster").join(F.broadcast(digests), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia",
+        F.lit(sum(total)).cast("long").alias("inertia"), "centroid_sha256",
+    )
+
+
+def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each stored web page."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return main_text.add_main_text(pages).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the word use of each source is from its language's other sources, and its own words."""
+    return source_audit.audit(_table(spark, tables_dir, "documents"))
