@@ -442,7 +442,7 @@ def slice_skew(spark: SparkSession, base_dir: str) -> DataFrame:
     Read off the offsets alone (no arc is decoded), so it is a cheap check before
     ranking a new graph: a large share means one source dominates the send step.
     """
-    from arcflow.operators.pagerank import SALT_CHUNK
+    from arcflow.operators.vertex_program import SALT_CHUNK
 
     sg = sound_graphs(spark, base_dir)
     s = sg.slices.where(F.col("arcs") > 0)
