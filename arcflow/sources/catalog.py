@@ -27,6 +27,10 @@ TABLE_COLUMNS = {
     "run_logs": ["run_id", "line_no", "line"],
     "phase_marks": ["run_id", "seq", "phase", "ts"],
     "arc_changes": ["change_id", "graph_id", "src", "dst", "op", "event_time", "ingest_time"],
+    "graph_versions": ["graph_id", "version", "exported_at", "n_nodes", "n_edges", "directed"],
+    "version_indptr": ["graph_id", "version", "pos", "ptr"],
+    "version_indices": ["graph_id", "version", "pos", "target"],
+    "rank_seeds": ["graph_id", "node_id"],
 }
 
 
@@ -113,3 +117,8 @@ def phase_marks(spark: SparkSession, base_dir: str) -> DataFrame:
 def arc_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Arc changes as stored, redelivered copies included."""
     return read_table(spark, base_dir, "arc_changes").select(*TABLE_COLUMNS["arc_changes"])
+
+
+def rank_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vertices to centre a ranking on, copies removed; some may be outside their graph."""
+    return read_table(spark, base_dir, "rank_seeds").select(*TABLE_COLUMNS["rank_seeds"]).dropDuplicates()

@@ -11,6 +11,7 @@ import duckdb
 TABLES = [
     "graph_meta", "csr_indptr", "csr_indices", "node_map", "user_profiles", "bench_runs",
     "rss_samples", "run_logs", "phase_marks", "arc_changes",
+    "graph_versions", "version_indptr", "version_indices", "rank_seeds",
 ]
 
 
