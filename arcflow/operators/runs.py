@@ -10,7 +10,7 @@ is summed in pieces rather than gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arcflow.functions.formatting import (
@@ -260,3 +260,25 @@ def compare_summary(records: DataFrame) -> DataFrame:
         F.min(F.when(~failed, F.col("total_seconds"))).alias("best_total_seconds"),
         F.max("peak_rss_bytes").alias("max_peak_rss_bytes"),
     ).withColumn("all_ok", F.col("failed") == 0)
+
+
+def rerun_comparison(runs: DataFrame, records: DataFrame) -> DataFrame:
+    """Each successful run beside the one before it with the same configuration.
+
+    A configuration is the engine, graph, heap size, shuffle partitions and ranking parameters, null
+    being equal to null.  Ratios are this run's time and peak memory over the previous run's, null
+    if either is null or 0.
+    """
+    setup = ["engine", "graph_id", "heap", "shuffle_partitions", "reset_probability", "tol", "max_iter"]
+    measured = records.select("run_id", "total_seconds", "peak_rss_bytes")
+    ok = runs.where("returncode = 0").withColumn("heap", heap_gib(F.col("driver_memory"))).join(measured, "run_id")
+    order = Window.partitionBy(*setup).orderBy("started_at", "run_id")
+
+    def ratio(value: str) -> Column:
+        before = F.lag(value).over(order)
+        return F.when((F.col(value) != 0) & (before != 0), F.col(value) / before)
+
+    return ok.select(
+        "run_id", F.lag("run_id").over(order).alias("previous_run_id"),
+        ratio("total_seconds").alias("time_ratio"), ratio("peak_rss_bytes").alias("memory_ratio"),
+    ).where("previous_run_id IS NOT NULL")

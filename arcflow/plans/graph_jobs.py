@@ -238,7 +238,8 @@ def user_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     sg = sound_graphs(spark, base_dir)
     nm = restrict_to_graphs(catalog.node_map(spark, base_dir), sg.ids).where(F.col("user_id").isNotNull())
     nm = nm.dropDuplicates(["graph_id", "node_id"])
-    arcs = sg.arc_pairs()
+    # Stored, so that the joins, which read the arcs several times, don't decode them each time.
+    arcs = sg.arc_pairs().checkpoint()
     s = split_hot_join(arcs, nm.select("graph_id", F.col("node_id").alias("src"), F.col("user_id").alias("src_user")),
                        ["graph_id", "src"], ["graph_id", "src"])
     d = split_hot_join(s, nm.select("graph_id", F.col("node_id").alias("dst"), F.col("user_id").alias("dst_user")),

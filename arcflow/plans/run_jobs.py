@@ -95,6 +95,11 @@ def memory_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.memory_alerts(catalog.bench_runs(spark, base_dir), ops.tick_sums(catalog.rss_samples(spark, base_dir)))
 
 
+def rerun_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time and memory of each successful run over those of the last one configured alike."""
+    return ops.rerun_comparison(catalog.bench_runs(spark, base_dir), _records(spark, base_dir))
+
+
 def benchmark_compare_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge every run's exit code, peak memory and result into records, write them as
     one CSV (header: union of keys in first-seen order, gaps empty) and summarise per

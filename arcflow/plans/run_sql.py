@@ -103,6 +103,20 @@ FROM records r LEFT JOIN peaks p USING (run_id)
 GROUP BY engine, heap_gib
 """
 
+RERUN_COMPARISON_SQL = RECORDS + """,
+ok AS (
+    SELECT r.*, b.shuffle_partitions, b.reset_probability, b.tol, b.max_iter, b.started_at
+    FROM records r JOIN bench_runs b USING (run_id) WHERE r.returncode = 0
+)
+SELECT run_id, lag(run_id) OVER w AS previous_run_id,
+       nullif(total_seconds, 0) / nullif(lag(total_seconds) OVER w, 0) AS time_ratio,
+       nullif(peak_rss_bytes, 0) / nullif(lag(peak_rss_bytes) OVER w, 0) AS memory_ratio
+FROM ok
+WINDOW w AS (PARTITION BY engine, graph_id, heap_gib, shuffle_partitions, reset_probability, tol, max_iter
+             ORDER BY started_at, run_id)
+QUALIFY lag(run_id) OVER w IS NOT NULL
+"""
+
 RESULT_CONSISTENCY_SQL = RECORDS + """,
 meta AS (SELECT graph_id, any_value(n_nodes) AS n_nodes, any_value(n_edges) AS n_edges FROM graph_meta GROUP BY graph_id)
 SELECT r.run_id, r.graph_id, r.n_nodes AS payload_n_nodes, m.n_nodes AS declared_n_nodes,
