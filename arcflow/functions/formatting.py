@@ -37,6 +37,10 @@ def bytes_human(b: Column) -> Column:
     return expr.otherwise(F.concat(two_decimals(v), F.lit(" B")))
 
 
+# Spark's JSON reader otherwise takes single quotes, and "NaN" for a number.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def heap_gib(setting: Column) -> Column:
     """Heap size in GiB from a setting like ``16g``, ``16G``, `` 8g`` or ``16384m``;
     null for anything else."""
@@ -53,15 +57,21 @@ def strip_space(x: Column) -> Column:
 
 
 def json_object_or_null(text: Column) -> Column:
-    """``text`` if it is one JSON object (braces at both ends and parseable), else null."""
-    ok = text.startswith("{") & text.endswith("}") & F.json_object_keys(text).isNotNull()
+    """``text`` if all of it is one JSON object, else null.
+
+    Spark's reader ignores what follows a value.  So the text is read twice, as the only element of
+    an array and as a field that another one follows: only a whole object fits in both places.
+    """
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    field = F.from_json(F.concat(F.lit('{"x":'), text, F.lit(',"end":1}')), "x map<string,string>, end int", STRICT_JSON)
+    ok = text.startswith("{") & text.endswith("}") & (F.size(element) == 1) & (field["end"] == 1)
     return F.when(ok, text)
 
 
 def payload_field(payload: Column, key: str, spark_type: str) -> Column:
     """Top-level ``key`` of a JSON object as ``spark_type``; null when absent, null or of
     another JSON type (an integer field rejects ``12.0`` and ``"12"``)."""
-    return F.from_json(payload, f"`{key}` {spark_type}").getField(key)
+    return F.from_json(payload, f"`{key}` {spark_type}", STRICT_JSON).getField(key)
 
 
 def micros_between(start: Column, end: Column) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcflow.functions.formatting import micros_between
-from arcflow.session import join_small
 
 LATE_AFTER_SECONDS = 2 * 3600
 
@@ -27,24 +26,6 @@ def dedup(changes: DataFrame) -> DataFrame:
     return normalise(changes).dropDuplicates(["change_id"])
 
 
-def apply_changes(start_pairs: DataFrame, changes: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Current arc set per graph: (graph_id, src, dst).
-
-    ``start_pairs`` holds distinct pairs of the graphs to update; ``changes`` are
-    deduplicated changes.  Changes naming a vertex outside 0..n_nodes-1 are ignored.
-    Per pair, the change with the latest event time (then largest change_id) decides:
-    ``add`` keeps or creates the pair, ``remove`` drops it.
-    """
-    n = sizes.select("graph_id", "n_nodes")
-    valid = join_small(changes, n, "graph_id").where(
-        (F.col("src") >= 0) & (F.col("src") < F.col("n_nodes")) & (F.col("dst") >= 0) & (F.col("dst") < F.col("n_nodes")))
-    latest = valid.groupBy("graph_id", "src", "dst").agg(
-        F.max_by("op", F.struct("event_time", "change_id")).alias("op"))
-    kept = start_pairs.join(latest.select("graph_id", "src", "dst"), ["graph_id", "src", "dst"], "left_anti")
-    added = latest.where(F.col("op") == "add").select("graph_id", "src", "dst")
-    return kept.unionByName(added)
-
-
 def degree_counts(changes: DataFrame) -> DataFrame:
     """Per (graph_id, id): adds and removes as source and as target."""
     ends = changes.select("graph_id", F.col("src").alias("id"), F.lit("out").alias("role"), "op").unionByName(

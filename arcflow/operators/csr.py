@@ -233,6 +233,30 @@ def decode_arcs(
     )
 
 
+def sweep_arcs(slices: DataFrame, targets: DataFrame, width: int = COARSE_WIDTH) -> DataFrame:
+    """Give each target row to the slice that holds its position, for slices that don't overlap.
+
+    Returns the columns of :func:`decode_arcs`.  Slices and targets are put in order of position,
+    in ranges of ``width`` positions, and each target takes the last slice that began before it, so
+    every arc is looked at once.  A slice that reaches into further ranges begins anew in each.
+    """
+    begun = slices.where("stop_idx > start_idx").select(
+        "graph_id", "src", "start_idx", "stop_idx",
+        F.explode(F.sequence(_div("start_idx", width), _div("stop_idx - 1", width))).alias("bucket"))
+    begun = begun.select(
+        "graph_id", "bucket", F.greatest("start_idx", F.col("bucket") * width).alias("pos"),
+        F.struct("src", "start_idx", "stop_idx").alias("slice"), F.lit(None).cast("long").alias("target"))
+    arrived = targets.select("graph_id", _div("pos", width).alias("bucket"), "pos",
+                             F.lit(None).cast(begun.schema["slice"].dataType).alias("slice"), "target")
+    order = Window.partitionBy("graph_id", "bucket").orderBy("pos", F.col("slice").isNull())
+    held = begun.unionByName(arrived).select(
+        "graph_id", "pos", "target", F.col("slice").isNull().alias("arc"),
+        F.last("slice", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("slice"))
+    return held.where("arc AND pos < slice.stop_idx").select(
+        "graph_id", "slice.src", F.col("target").alias("dst"), "pos",
+        F.expr("pos - slice.start_idx").alias("slot"), F.expr("slice.stop_idx - slice.start_idx").alias("out_degree"))
+
+
 def vertex_range(sizes: DataFrame) -> DataFrame:
     """Vertex table of every graph: (graph_id, id) for id in 0..n_nodes-1.
 

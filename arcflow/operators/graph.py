@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from arcflow.operators import csr
-from arcflow.session import durable_root, fingerprint, input_fingerprint
+from arcflow.session import durable_root, fingerprint, input_fingerprint, join_small
 from arcflow.sources import catalog
 
 # Above this many graphs, restricting tables to a graph list uses a semi-join instead
@@ -113,10 +113,28 @@ class SoundGraphs:
         """(graph_id, src, start_idx, stop_idx, arcs), one row per vertex."""
         return csr.vertex_slices(self.offsets)
 
+    @cached_property
+    def distinct_targets(self) -> DataFrame:
+        """Targets without copies, one row per arc position.
+
+        Only graphs with more rows than declared arcs hold copies, so only theirs are removed.
+        """
+        rows = self.targets.groupBy("graph_id").agg(F.count("*").alias("rows"))
+        copied = [r.graph_id for r in join_small(rows, self.sizes, "graph_id").where("rows > n_edges").collect()]
+        if not copied:
+            return self.targets
+        single = restrict_to_graphs(self.targets, sorted(set(self.ids) - set(copied)))
+        return single.unionByName(restrict_to_graphs(self.targets, copied).dropDuplicates(["graph_id", "pos"]))
+
+    @cached_property
+    def arrivals(self) -> DataFrame:
+        """(graph_id, dst), one row per stored arc; read off the targets, without decoding arcs."""
+        return self.distinct_targets.select("graph_id", F.col("target").alias("dst"))
+
     @cached_property
     def arcs(self) -> DataFrame:
         """(graph_id, src, dst, pos, slot, out_degree), one row per stored arc."""
-        return csr.decode_arcs(self.slices, self.targets)
+        return csr.sweep_arcs(self.slices, self.distinct_targets)
 
     @cached_property
     def vertices(self) -> DataFrame:

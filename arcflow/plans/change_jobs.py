@@ -6,74 +6,65 @@ are in :mod:`arcflow.streaming.change_streams`.
 
 from __future__ import annotations
 
-import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcflow.operators import changes as ops
 from arcflow.operators.graph import CsrCatalog, restrict_to_graphs
-from pyspark.sql.utils import AnalysisException
-
 from arcflow.plans.graph_jobs import job_home
 from arcflow.plans.rank_jobs import norm_ranks_of_arcs
-from arcflow.session import fingerprint, input_fingerprint
+from arcflow.session import fingerprint, input_fingerprint, join_small
 from arcflow.sources import catalog
+from arcflow.sources.arc_table import ArcTable
 
 # Raise this when the merge rules change: stored arcs are then merged anew.
-MERGE_VERSION = 1
-
-
-def current_arcs(spark: SparkSession, base_dir: str) -> tuple[list[int], DataFrame, DataFrame]:
-    """Sound graphs with at least one change, their sizes, and their current arc set."""
-    cat = CsrCatalog.read(spark, base_dir)
-    sg = cat.sound()
-    ch = ops.dedup(catalog.arc_changes(spark, base_dir))
-    changed = {r.graph_id for r in ch.select("graph_id").distinct().collect()}
-    ids = sorted(set(sg.ids) & changed)
-    sizes = restrict_to_graphs(sg.sizes, ids)
-    start = restrict_to_graphs(sg.arc_pairs(), ids).distinct()
-    arcs = ops.apply_changes(start, restrict_to_graphs(ch, ids), sizes)
-    return ids, sizes, arcs
+MERGE_VERSION = 2
 
 
 def stored_current_arcs(spark: SparkSession, base_dir: str, out_dir: str | None = None
                         ) -> tuple[list[int], DataFrame, DataFrame]:
-    """Merge the changes and store the current arcs; returns graph ids, sizes and the
-    stored arc table (read back, so later steps do not recompute the merge)."""
-    ids, sizes, arcs = current_arcs(spark, base_dir)
-    out = job_home(spark, "arc_changes_apply", out_dir)
-    cat = CsrCatalog.read(spark, base_dir)
-    inputs = input_fingerprint(catalog.arc_changes(spark, base_dir), cat.sizes, cat.offsets, cat.targets)
-    key = fingerprint(ids, inputs, MERGE_VERSION)
-    path = f"{out}/current_arcs/{key}"
-    # The merge is a function of its inputs: a table already stored and recorded
-    # under the same key is the same table and is reused rather than rewritten.
-    schema = "src long, dst long, graph_id long"
-    try:
-        done = spark.read.parquet(f"{out}/current_arcs/_done").where(F.col("key") == key).count() > 0
-    except AnalysisException:
-        done = False
-    if not done:
-        path = f"{path}/{uuid.uuid4().hex[:8]}"
-        arcs.write.partitionBy("graph_id").parquet(path)
-        spark.createDataFrame([(key, path)], "key string, path string").write.mode("append").parquet(
-            f"{out}/current_arcs/_done")
-    else:
-        path = spark.read.parquet(f"{out}/current_arcs/_done").where(F.col("key") == key).agg(
-            F.max("path")).first()[0]
-    stored = spark.read.schema(schema).parquet(path)
-    stored = stored.select(F.col("graph_id").cast("long"), "src", "dst")
-    return ids, sizes, stored
+    """Merge the changes that came since the last call into the stored arcs.
+
+    Returns the ids of the sound graphs with changes, their sizes and their current arcs.  Only
+    change files not merged before are read, and only the buckets of the pairs that they name are
+    written.  A graph's own arcs enter the table with its first change.
+    """
+    sg = CsrCatalog.read(spark, base_dir).sound()
+    changes = catalog.arc_changes(spark, base_dir)
+    stamps = input_fingerprint(changes)
+    root = f"{job_home(spark, 'arc_changes_apply', out_dir)}/{fingerprint(sg.key_parts(), MERGE_VERSION)}"
+    # A table that holds changes of a file since replaced or removed is left, and another begun.
+    table = next(t for t in (ArcTable(spark, f"{root}/{i}") for i in count()) if t.names("file") <= set(stamps))
+    new = sorted(set(stamps) - table.names("file"))
+    if new:
+        fresh = spark.read.schema(changes.schema).parquet(*[stamp.rsplit(":", 2)[0] for stamp in new])
+        fresh = ops.normalise(restrict_to_graphs(fresh, sg.ids))
+        named = {row.graph_id for row in fresh.select("graph_id").distinct().collect()}
+        added = sorted(named - {int(g) for g in table.names("graph")})
+        events = join_small(fresh, sg.sizes.select("graph_id", "n_nodes"), "graph_id").where(
+            "least(src, dst) >= 0 AND greatest(src, dst) < n_nodes")
+        rows = events.select("graph_id", "src", "dst", (F.col("op") == "add").alias("present"), "event_time", "change_id")
+        expected = 0
+        if added:
+            own = restrict_to_graphs(sg.arc_pairs(), added).select(
+                "graph_id", "src", "dst", F.lit(True).alias("present"),
+                F.lit(None).cast(rows.schema["event_time"].dataType).alias("event_time"),
+                F.lit(None).cast("long").alias("change_id"))
+            rows = rows.unionByName(own)
+            expected = restrict_to_graphs(sg.sizes, added).agg(F.sum("n_edges")).first()[0] or 0
+        table.merge(rows, {"file": new, "graph": map(str, added)}, expected)
+    ids = sorted(int(g) for g in table.names("graph"))
+    return ids, restrict_to_graphs(sg.sizes, ids), table.arcs()
 
 
 def arc_changes_apply(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the deduplicated changes into each changed graph's arcs (latest event wins)
-    and store the result as the graph's current edge table.
+    """Merge the changes into each changed graph's arcs (latest event wins) and store the result
+    as the graph's current edge table: (graph_id, src, dst).
 
     The merge is a function of the set of changes, so rerunning after a stop applies
-    every change exactly once.  The table is written under a folder keyed by the
-    inputs and returned.
+    every change exactly once.
     """
     return stored_current_arcs(spark, base_dir, out_dir)[2]
 

@@ -70,15 +70,20 @@ def csr_validation(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     v = cat.validation()
     if write:
         out = job_output(spark, "csr_validation", out_dir)
-        v = v.persist()
+        v = v.checkpoint()
         v.where(F.col("sound")).select("graph_id", "n_nodes", "n_edges").write.parquet(f"{out}/sound_graphs")
-        # One row per unsound graph; broadcast after a row-count check.
-        bad = v.where(~F.col("sound")).select("graph_id", "reason")
-        join_small(cat.offsets, bad, "graph_id").write.parquet(f"{out}/quarantine/offsets")
-        join_small(cat.targets, bad, "graph_id").write.parquet(f"{out}/quarantine/targets")
+        quarantine(cat, v, f"{out}/quarantine")
     return v
 
 
+def quarantine(cat: CsrCatalog, validation: DataFrame, folder: str) -> None:
+    """Write the CSR rows of unsound graphs with the rule that each graph breaks."""
+    # One row per unsound graph; broadcast after a row-count check.
+    bad = validation.where(~F.col("sound")).select("graph_id", "reason")
+    join_small(cat.offsets, bad, "graph_id").write.parquet(f"{folder}/offsets")
+    join_small(cat.targets, bad, "graph_id").write.parquet(f"{folder}/targets")
+
+
 def csr_vertex_slices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every offset paired with the next: graph_id, src, start_idx, stop_idx, arcs."""
     return csr.vertex_slices(catalog.csr_offsets(spark, base_dir))
@@ -112,13 +117,14 @@ def export_graphs(spark: SparkSession, base_dir: str, out_dir: str | None = None
     recorded in ``_exported`` with the key of the inputs.  A later export of the same
     inputs reuses the recorded folders and writes only graphs not yet recorded, so a
     stopped export redoes only what it had not finished; changed inputs get new folders
-    that replace the old ones for readers.  Nothing is deleted.
+    that replace the old ones for readers.  Nothing is deleted.  The rows of unsound graphs
+    are written once per inputs to a folder recorded in ``_quarantined``.
 
     Returns the folder of every sound graph (graph id -> batch folder) and the graphs.
     """
     home = job_home(spark, "csr_export_job", out_dir)
     cat = CsrCatalog.read(spark, base_dir)
-    v = cat.validation().persist()
+    v = cat.validation().checkpoint()
     sg = cat.sound(v)
     key = fingerprint(input_fingerprint(cat.offsets, cat.targets, cat.sizes), EXPORT_VERSION, csr.VALIDATION_VERSION)
     try:
@@ -127,6 +133,15 @@ def export_graphs(spark: SparkSession, base_dir: str, out_dir: str | None = None
             F.max("folder").alias("folder")).collect()}
     except AnalysisException:
         folders = {}
+    try:
+        held = spark.read.parquet(f"{home}/_quarantined").where(F.col("key") == key).count() > 0
+    except AnalysisException:
+        held = False
+    if not held:
+        folder = f"{home}/quarantine={uuid.uuid4().hex[:8]}"
+        quarantine(cat, v, folder)
+        spark.createDataFrame([(key, folder)], "key string, folder string").coalesce(1).write.mode("append").parquet(
+            f"{home}/_quarantined")
     todo = [r for r in v.where(F.col("sound")).select("graph_id", "n_nodes", "n_edges").collect()
             if r["graph_id"] not in folders]
     for batch in _export_batches(todo, EXPORT_BATCH_ARCS):
@@ -146,7 +161,6 @@ def export_graphs(spark: SparkSession, base_dir: str, out_dir: str | None = None
         spark.createDataFrame([(g, key, folder) for g in batch], "graph_id long, key string, folder string") \
             .coalesce(1).write.mode("append").parquet(f"{home}/_exported")
         folders.update({g: folder for g in batch})
-    v.unpersist()
     return folders, sg
 
 
@@ -274,17 +288,22 @@ def unmapped_vertices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def literal_arcs(cat: CsrCatalog, graph_ids: list[int] | DataFrame) -> DataFrame:
     """Arcs decoded literally: every offset with a successor owns its positions and each
-    target row there is an arc, whatever its value (null and out-of-range included)."""
+    target row there is an arc, whatever its value (null and out-of-range included).
+
+    Slices are cut to the positions that have targets, so a corrupt offset costs nothing."""
     offs = restrict_to_graphs(cat.offsets, graph_ids)
     tg = restrict_to_graphs(cat.targets, graph_ids).dropDuplicates()
-    return csr.decode_arcs(csr.vertex_slices(offs), tg)
+    ends = tg.groupBy("graph_id").agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
+    slices = join_small(csr.vertex_slices(offs), ends, "graph_id").withColumns({
+        "start_idx": F.greatest("start_idx", "first"), "stop_idx": F.least("stop_idx", F.col("last") + 1)})
+    return csr.decode_arcs(slices.drop("first", "last"), tg)
 
 
 def load_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Declared sizes beside measured vertex, arc and degree counts for every listed graph
     with offsets, sound or not."""
     cat = CsrCatalog.read(spark, base_dir)
-    v = cat.validation().persist()
+    v = cat.validation()
     graphs = v.where(F.col("reason").isNull() | ~F.col("reason").isin("unlisted", "no_offsets"))
     ids = sorted(r.graph_id for r in graphs.select("graph_id").collect())
     arcs = literal_arcs(cat, ids)
@@ -329,11 +348,11 @@ def load_profile_job(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 def degrees(spark: SparkSession, base_dir: str) -> DataFrame:
     sg = sound_graphs(spark, base_dir)
-    return deg.degrees(sg.arcs, sg.out_degrees)
+    return deg.degrees(sg.arrivals, sg.out_degrees)
 
 
 def in_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
-    return deg.in_degrees(sound_graphs(spark, base_dir).arcs)
+    return deg.in_degrees(sound_graphs(spark, base_dir).arrivals)
 
 
 def out_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -396,7 +415,7 @@ def heavy_hitter_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     Every vertex at or above 1 % is reported (its estimate undercounts by less than
     0.05 % of the arcs) and none below 0.5 %.
     """
-    arcs = sound_graphs(spark, base_dir).arcs.select("graph_id", "dst")
+    arcs = sound_graphs(spark, base_dir).arrivals
     est = sketches.heavy_hitters(arcs, "graph_id", "dst", HEAVY_HITTER_COUNTERS)
     m = arcs.groupBy("graph_id").agg(F.count("*").alias("m"))
     slack = 1.0 / (HEAVY_HITTER_COUNTERS + 1)

@@ -4,30 +4,36 @@ Writing: records with different key sets are written under one header, the union
 of their keys in first-seen order, with empty fields where a record lacks a key.
 
 Reading: ``spark.read.csv`` over files with different headers would silently line
-columns up by position.  Here each file is read whole (``wholetext``), its first line
-parsed as its header and its second as its data row, and the two are zipped into a
-map, so every value lands under its own file's column name.
+columns up by position.  Here each file is read whole (``wholetext``) and parsed on its own, its first record
+being its header and its second its data row, so every value lands under its own file's
+column name, line breaks within quotes included.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+from collections.abc import Iterator
+from itertools import islice
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcflow.functions.formatting import two_decimals
 
-# A comma outside double quotes separates two CSV fields.
-_FIELD_SEP = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 
-def csv_fields(line: F.Column) -> F.Column:
-    """The fields of one CSV line as an array: split on commas outside quotes, then
-    surrounding quotes removed and doubled quotes undone."""
-    parts = F.split(line, _FIELD_SEP, -1)
-    return F.transform(parts, lambda f: F.when(
-        f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-        F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
-    ).otherwise(f))
+def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Header and first data row of each file as one map; a later column of the same name wins."""
+    csv.field_size_limit(sys.maxsize)
+    for batch in batches:
+        records = [list(islice(filter(None, csv.reader(io.StringIO(text, newline=""))), 2)) for text in batch["text"]]
+        yield pd.DataFrame({
+            "file": batch["file"],
+            "has_row": [len(found) == 2 for found in records],
+            "fields": [dict(zip(*found)) if len(found) == 2 else None for found in records],
+        })
 
 
 def record_map(records: DataFrame) -> DataFrame:
@@ -70,13 +76,7 @@ def read_result_files(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
     """
     raw = spark.read.text(f"{folder.rstrip('/')}/*.csv", wholetext=True).select(
         F.col("_metadata.file_name").alias("file"), F.col("value").alias("text"))
-    lines = raw.select("file", F.split(F.regexp_replace("text", "\r", ""), "\n").alias("lines"))
-    has_row = (F.size("lines") > 1) & (F.length(F.col("lines")[1]) > 0)
-    parsed = lines.select(
-        "file", has_row.alias("has_row"),
-        F.when(has_row, F.map_from_arrays(csv_fields(F.col("lines")[0]), csv_fields(F.col("lines")[1])))
-        .alias("fields"),
-    )
+    parsed = raw.mapInPandas(_parse_files, "file string, has_row boolean, fields map<string,string>")
     scenario = F.regexp_replace("file", r"\.csv$", "")
     rows = parsed.where("has_row").select(scenario.alias("scenario"), "fields")
     errors = parsed.where(~F.col("has_row")).select(

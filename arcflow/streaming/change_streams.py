@@ -91,18 +91,23 @@ def windowed_arc_activity(spark: SparkSession, base_dir: str, out_dir: str | Non
         F.count_if(F.col("op") == "remove").alias("removes"),
     ).select("graph_id", (utc_wall(F.col("w.start")) if wall else F.col("w.start")).alias("window_start"),
              "adds", "removes")
-    recounts = _rows_of(spark, f"{root}/recounts")
+    # Every on-time change must be in a window.  This is checked on the results themselves, not
+    # on what a run reports, so that a run stopped at any point can't hide a loss.
+    counted = F.expr("count_if(op IN ('add', 'remove'))")
+    expected = spark.read.schema(ch.drop("late").schema).parquet(data).where(~ops.is_late()).agg(counted).first()[0]
+    recounts, anew = _rows_of(spark, f"{root}/recounts"), False
     while True:
         count = f"{root}/count-{recounts}"
         table = VersionedTable(spark, f"{count}/windows", ["graph_id", "window_start"])
         writer = windows.writeStream.outputMode("update").foreachBatch(table.upsert)
-        if not run_to_end(writer, f"{count}/_checkpoint"):
+        run_to_end(writer, f"{count}/_checkpoint")
+        win = table.read()
+        if (0 if win is None else win.agg(F.sum(F.col("adds") + F.col("removes"))).first()[0] or 0) == expected or anew:
             break
         # A file delivered long after its changes were ingested met closed windows: count
         # everything anew, in one micro-batch, so that no on-time change is lost.
         spark.createDataFrame([(recounts,)], "count int").write.mode("append").parquet(f"{root}/recounts")
-        recounts += 1
-    win = table.read()
+        recounts, anew = recounts + 1, True
     if win is None:
         win = spark.createDataFrame([], "graph_id long, window_start timestamp, adds long, removes long")
     hour = F.expr("3600000000L")

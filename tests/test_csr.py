@@ -1,8 +1,11 @@
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from arcflow.operators import csr, degrees
+from arcflow.operators.graph import CsrCatalog
+from arcflow.plans.graph_jobs import literal_arcs
 from graphs import TINY, csr_frames
 
 
@@ -36,6 +39,35 @@ def test_decode_small_buckets_and_hub(spark):
     assert got == {(v, k) for v in range(n) for k in range(deg[v])}
 
 
+def test_sweep_equals_range_join(spark):
+    """Slices that begin at, cross and span the sweep's ranges, and empty ones."""
+    rng = random.Random(8)
+    deg = [8, 0, 3, 21, 0, 0, 1, 4, 3, 16, 0]
+    ptr = [sum(deg[:i]) for i in range(len(deg) + 1)]
+    target = [rng.randrange(len(deg)) for _ in range(ptr[-1])]
+    sg = csr_frames(spark, {7: (len(deg), True, ptr, target), 8: TINY["gaps"]}).sound()
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    assert rows(csr.sweep_arcs(sg.slices, sg.targets, width=4)) == rows(csr.decode_arcs(sg.slices, sg.targets))
+    # A missing slice leaves its positions without arcs.
+    holes = sg.slices.where("src != 3")
+    assert rows(csr.sweep_arcs(holes, sg.targets, width=4)) == rows(csr.decode_arcs(holes, sg.targets))
+
+
+def test_literal_arcs_of_a_corrupt_offset(spark):
+    cat = csr_frames(spark, {4: (3, True, [0, 10**15, 2, 3], [1, 2, 0])})
+    assert arcs_of(literal_arcs(cat, [4])) == [(4, 0, 0), (4, 0, 1), (4, 0, 2), (4, 2, 0)]
+
+
+def test_copied_graphs_count_each_arc_once(spark):
+    cat = csr_frames(spark, {3: TINY["tiny_directed"], 4: TINY["tiny_undirected"]})
+    doubled = cat.targets.unionByName(cat.targets.where("graph_id = 3"))
+    sg = CsrCatalog(cat.sizes, cat.offsets, doubled).sound()
+    assert sg.arrivals.count() == sg.arcs.count() == 16
+
+
 def test_decode_ignores_row_order_and_copies(spark):
     n, d, ptr, target = TINY["tiny_directed"]
     cat = csr_frames(spark, {3: (n, d, ptr, target)})
@@ -113,4 +145,6 @@ def test_plans_have_no_nested_loop_or_global_window(spark, tiny):
     for df in (sg.arcs, sg.slices):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
-        assert "Window" not in plan
+        # Windows never hold more than a range of positions of a graph.
+        windows = re.findall(r"windowspecdefinition\(([^)]*)", plan)
+        assert all(re.match(r"graph_id#\w+, bucket#\w+, pos#", window) for window in windows)

@@ -2,8 +2,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from arcflow.functions.formatting import bytes_human, heap_gib, two_decimals
+from arcflow.functions.formatting import bytes_human, heap_gib, json_object_or_null, payload_field, two_decimals
 from arcflow.operators import runs as ops
+from arcflow.sources.results_csv import read_result_files
 
 
 def one_col(spark, values, expr, dtype):
@@ -98,3 +99,30 @@ def test_error_classes(spark):
     got = {r.run_id: (r.line_no, r.error_class, r.message) for r in ops.log_error_classes(logs(spark, rows)).collect()}
     assert got == {1: (2, "java.lang.OutOfMemoryError", "Java heap space"),
                    2: (1, "MemoryError", "unable to allocate CSR buffer")}
+
+
+def test_only_whole_json_objects_are_results(spark):
+    # Result lines made up for the test.
+    texts = {
+        '{"a":1}': True, '{"a":{"b":[1,2]},"c":"}"}': True, "{}": True,
+        '{"a":1} x}': False, '{"a":1}{"b":2}': False, "{'a': 1}": False, '{"a":1},{"b":2}': False,
+        '{"a":1}] [{}': False, '{"a":1},"x":{"b":2}': False, "[1]": False, '{"a":NaN}': False, '{"a":1': False,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r.text: r.kept is not None for r in df.select("text", json_object_or_null(F.col("text")).alias("kept")).collect()}
+    assert got == texts
+
+
+def test_quoted_numbers_are_text(spark):
+    df = spark.createDataFrame([('{"t":"NaN"}',), ('{"t":"1"}',), ('{"t":1.5}',), ('{"t":2}',)], "p string")
+    assert [r[0] for r in df.select(payload_field(F.col("p"), "t", "double")).collect()] == [None, None, 1.5, 2.0]
+
+
+def test_result_files_with_quoted_line_breaks(spark, tmp_path):
+    # Result files made up for the test.
+    (tmp_path / "1.csv").write_bytes(b'returncode,"a ""b""","c\nd"\r\n0,"x,\r\ny",\r\n')
+    (tmp_path / "2.csv").write_text("returncode,error\n")
+    rows, errors = read_result_files(spark, str(tmp_path))
+    assert [(r.scenario, r.fields) for r in rows.collect()] == [
+        ("1", {"returncode": "0", 'a "b"': "x,\r\ny", "c\nd": ""})]
+    assert sorted(r.file for r in errors.collect()) == ["2.csv"]

@@ -1,6 +1,7 @@
 """Streaming jobs: the final tables equal the batch results, across restarts and
 over input that arrives in several files."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from arcflow.operators import changes, runs
@@ -80,6 +81,28 @@ def test_hourly_windows_keep_on_time_changes_in_any_file_order(spark, tmp_path):
     assert total == df.select("change_id").distinct().count()
 
 
+def test_hourly_windows_lose_nothing_when_stopped_after_a_late_file(spark, tmp_path, monkeypatch):
+    df = catalog.read_table(spark, data_dir("sf0.001"), "arc_changes").dropDuplicates(["change_id"])
+    folder, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    middle = df.agg(F.percentile_approx("change_id", 0.5)).first()[0]
+    df.where(F.col("change_id") > middle).coalesce(1).write.parquet(f"{folder}/arc_changes.parquet")
+    change_streams.windowed_arc_activity(spark, folder, out_dir=out)
+    df.where(F.col("change_id") <= middle).coalesce(1).write.mode("append").parquet(f"{folder}/arc_changes.parquet")
+    run_to_end = change_streams.run_to_end
+
+    def stopped(writer, checkpoint):
+        run_to_end(writer, checkpoint)
+        if "/count-" in checkpoint:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(change_streams, "run_to_end", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        change_streams.windowed_arc_activity(spark, folder, out_dir=out)
+    monkeypatch.setattr(change_streams, "run_to_end", run_to_end)
+    got = change_streams.windowed_arc_activity(spark, folder, out_dir=out)
+    assert got.agg(F.sum(F.col("adds") + F.col("removes") + F.col("late"))).first()[0] == df.count()
+
+
 def test_hourly_windows_count_changes_delivered_after_their_window_closed(spark, tmp_path):
     df = catalog.read_table(spark, data_dir("sf0.001"), "arc_changes").dropDuplicates(["change_id"])
     folder, out = str(tmp_path / "tables"), str(tmp_path / "out")
