@@ -428,7 +428,7 @@ def heavy_hitter_targets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def csr_catalog_from_database(spark: SparkSession, db_path: str, rows_per_partition: int | None = None) -> CsrCatalog:
-    """The catalog, offsets and targets read from a DuckDB file in parallel rowid ranges."""
+    """The catalog, offsets and targets read from a DuckDB file or a folder of them in parallel."""
     from arcflow.sources.duckdb_csr import read_duckdb_table
 
     meta = read_duckdb_table(spark, db_path, "graph_meta", rows_per_partition)
@@ -444,10 +444,10 @@ def csr_catalog_from_database(spark: SparkSession, db_path: str, rows_per_partit
 
 
 def csr_database_source(spark: SparkSession, db_path: str, rows_per_partition: int | None = None) -> DataFrame:
-    """Arcs (graph_id, src, dst) of the sound graphs stored in a DuckDB database file.
+    """Arcs (graph_id, src, dst) of the sound graphs stored in DuckDB database files.
 
-    The tables are read straight from the file, split into rowid ranges read by
-    parallel tasks, then validated and decoded as the export job does.
+    The tables are read straight from the file, or the folder of files, by parallel tasks, then
+    validated and decoded as the export job does.
     """
     return csr_catalog_from_database(spark, db_path, rows_per_partition).sound().arc_pairs()
 
