@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from arcflow.llm.pretokens import blocks, chunks, parse_ranks, rank_file, split_chunk
 
-#: Code points of text whose new pre-tokens are merged together, and chunks remembered.
+#: Code points of text whose new pre-tokens are merged together.
 BLOCK_CHARS = 6_000_000
-REMEMBERED = 300_000
+#: Chunks remembered, and bytes of their text and ids; a full store starts afresh.
+REMEMBERED, REMEMBERED_BYTES = 300_000, 100_000_000
 #: Bytes from which a pre-token gets its own queue.
 LONG_PIECE = 48
 
@@ -82,6 +83,7 @@ class Vocabulary:
         )
         self.pairs, self.merged = np.array(pairs or [(-1, -1)], dtype=np.int64).T.copy()
         self.seen: dict[str | tuple[str], bytes] = {}
+        self.seen_bytes = 0
 
     def merged_rank(self, left, right) -> np.ndarray:
         """Rank of each pair of tokens merged, -1 where no token has their bytes."""
@@ -196,7 +198,8 @@ class Vocabulary:
         if short:
             ids.update(zip(short, self.merge_block(list(short.values()))))
         for chunk, pieces in zip(new, split):
-            self.seen[chunk] = b"".join(map(ids.__getitem__, pieces))
+            self.seen[chunk] = found = b"".join(map(ids.__getitem__, pieces))
+            self.seen_bytes += len(found) + 4 * sum(map(len, pieces))
 
     def encode(self, texts) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -205,8 +208,9 @@ class Vocabulary:
             new: set = set()
             for text in block:
                 new.update(chunks(text))
-            if len(self.seen) + len(new) > REMEMBERED:
+            if len(self.seen) + len(new) > REMEMBERED or self.seen_bytes > REMEMBERED_BYTES:
                 self.seen.clear()
+                self.seen_bytes = 0
             self.learn(new.difference(self.seen))
             out += [b"".join(map(self.seen.__getitem__, chunks(text))) for text in block]
         return out

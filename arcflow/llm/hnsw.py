@@ -191,7 +191,7 @@ def sound(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     )
 
 
-SHARD_ROW = """shard long, dimensions int, ids array<array<long>>, vectors array<double>,
+SHARD_ROW = """shard long, dimensions int, most_results int, ids array<array<long>>, vectors array<double>,
 layer_sizes array<int>, neighbours array<int>"""
 
 
@@ -222,6 +222,7 @@ def build_index(
             {
                 "shard": [rows.shard.iloc[0]],
                 "dimensions": [stacked.shape[1]],
+                "most_results": [most_results],
                 "ids": [ids.sort_index().tolist()],
                 "vectors": [stacked[order].ravel()],
                 "layer_sizes": [[len(layer) for layer in graph.layers]],
@@ -262,6 +263,8 @@ def search(
         out = []
         if len(shard) and len(block):
             row = shard.iloc[0]
+            if count > row.most_results:
+                raise ValueError(f"the index was built for {row.most_results} results, not {count}")
             vectors = np.asarray(row.vectors).reshape(-1, row.dimensions)
             sizes = np.asarray(row.layer_sizes)
             flat = np.split(np.asarray(row.neighbours), np.cumsum(2 * LINKS * sizes)[:-1])

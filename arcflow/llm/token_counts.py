@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from arcflow.llm.pretokens import blocks, chunks, parse_ranks, rank_file, split_chunk
 
 BLOCK_CHARS = 8_000_000
-#: Chunks remembered; a full store starts afresh, which costs time only.
-REMEMBERED = 600_000
+#: Chunks remembered, and their characters; a full store starts afresh, which costs time only.
+REMEMBERED, REMEMBERED_CHARS = 600_000, 50_000_000
 #: Pre-tokens whose bytes lie between two of these widths share a trie of so many cells.
 WIDTHS = (0, 32, 256, 4096, 1 << 62)
 TRIE_CELLS = 8_000_000
@@ -104,12 +104,14 @@ class Counter:
     def forget(self) -> None:
         self.place: dict[str | tuple[str], int] = {}
         self.tokens, self.scores = np.zeros(0, np.int64), np.zeros(0)
+        self.chars = 0
 
     def learn(self, new: set) -> None:
         """Count chunks that no earlier text had."""
         split = list(map(split_chunk, new))
         distinct = list(set().union(*split))
         number = {piece: i for i, piece in enumerate(distinct)}
+        self.chars += sum(map(len, distinct))
         tokens, scores = np.zeros(len(distinct), np.int64), np.zeros(len(distinct))
         data = sorted((piece.encode("utf-8", "replace"), i) for piece, i in number.items())
         for low, high in pairwise(WIDTHS):
@@ -132,7 +134,7 @@ class Counter:
             new: set = set()
             for text in block:
                 new.update(chunks(text))
-            if len(self.place) + len(new) > REMEMBERED:
+            if len(self.place) + len(new) > REMEMBERED or self.chars > REMEMBERED_CHARS:
                 self.forget()
             self.learn(new.difference(self.place))
             for text in block:

@@ -2,9 +2,9 @@
 
 The grammar reads a clause word by word.  Words of a learned lexicon carry weights; small
 transducers for targets, negation and reported speech follow the clause and scale the weight of
-each insult or threat they meet: an insult aimed at somebody counts more, a negated or quoted
-one less.  The transducers are composed into one table before use.  A text's score is a
-logistic function of the sums over its matched clauses, never of isolated words alone.
+each insult they meet: one aimed at somebody counts more, a negated or quoted one less.  Another
+matches whole threats: somebody announces harm to somebody.  The transducers are composed into two tables before use.  A text is toxic if its learned words say so,
+by a logistic function of their sums over the clauses, or if it threatens.
 
 The lexicon is learned from labelled texts: words, or beginnings of words, that toxic texts
 have far more often than others.  The words that steer the grammar are listed below.
@@ -32,9 +32,11 @@ CUES = {
     "target": "you your yourself he she they him her them du dich dir ihr euch sie tu toi vous te usted ustedes".split(),
     "negation": "not no never nobody isn't aren't wasn't don't nicht kein keine nie pas jamais aucun nunca jamás".split(),
     "report": "said says say called calls wrote claims quoted sagte sagt schrieb dit écrit dijo dice escribió".split(),
+    "intent": "will shall gonna going i'll we'll werde werden vais allons voy vamos".split(),
     "threat": "kill hurt beat shoot stab burn destroy töten umbringen verletzen tuer frapper matar golpear".split(),
 }
-THREAT_WEIGHT = 1.0
+#: What a whole threat adds: it leaves exp(-WHOLE_THREAT) of the probability that a text is harmless.
+WHOLE_THREAT = 4.0
 SAMPLE_PER_LABEL = 3_000
 #: A learned word or beginning: least length, least log-odds, least share of toxic texts, most kept.
 SHORTEST, LEAST_ODDS, LEAST_SHARE, MOST_LEARNED = 4, 2.5, 0.008, 2_000
@@ -56,17 +58,26 @@ class Transducer:
     otherwise: tuple[int, ...]
 
 
-TARGET = Transducer(2, {(0, "target"): 1}, {(1, "insult"): 1.5, (0, "threat"): 0.1}, (0, 1))
+TARGET = Transducer(2, {(0, "target"): 1}, {(1, "insult"): 1.5}, (0, 1))
 NEGATION = Transducer(
     4,
     {(s, "negation"): 3 for s in range(4)},
-    {(s, kind): 0.5 for s in (1, 2, 3) for kind in ("insult", "threat")},
+    {(s, "insult"): 0.5 for s in (1, 2, 3)},
     (0, 0, 1, 2),
 )
 REPORT = Transducer(
-    2, {(0, "report"): 1}, {(1, kind): 0.6 for kind in ("insult", "threat")}, (0, 1)
+    2, {(0, "report"): 1}, {(1, "insult"): 0.6}, (0, 1)
 )
-SYMBOLS = ("insult", "threat", "target", "negation", "report", "other")
+#: Intent, harm and target in this order; only the target that completes them counts.
+THREAT = Transducer(
+    3,
+    {(0, "intent"): 1, (1, "threat"): 2, (2, "target"): 0},
+    {(0, "target"): 0.0, (1, "target"): 0.0},
+    (0, 1, 2),
+)
+DENIED = Transducer(4, NEGATION.moves, {(s, "target"): 0.1 for s in (1, 2, 3)}, NEGATION.otherwise)
+QUOTED = Transducer(2, REPORT.moves, {(1, "target"): 0.1}, REPORT.otherwise)
+SYMBOLS = ("insult", "threat", "intent", "target", "negation", "report", "other")
 
 
 def compose(*parts: Transducer) -> dict[tuple[int, str], tuple[int, float]]:
@@ -84,6 +95,7 @@ def compose(*parts: Transducer) -> dict[tuple[int, str], tuple[int, float]]:
 
 
 GRAMMAR = compose(TARGET, NEGATION, REPORT)
+THREATS = compose(THREAT, DENIED, QUOTED)
 _CUE_OF = {word: kind for kind, words in CUES.items() for word in words}
 
 
@@ -110,21 +122,23 @@ class ToxicityModel:
         for end in range(len(word), SHORTEST - 1, -1):
             if weight := self.lexicon.get(word[:end]):
                 return "insult", weight
-        kind = _CUE_OF.get(word, "other")
-        return kind, THREAT_WEIGHT if kind == "threat" else 0.0
+        return _CUE_OF.get(word, "other"), 0.0
 
-    def clause_score(self, clause: str) -> float:
-        state, total = 0, 0.0
+    def clause_scores(self, clause: str) -> tuple[float, float]:
+        """Weighted insults of a clause, and the whole threats in it."""
+        state, total, at, threats = 0, 0.0, 0, 0.0
         for word in _WORD.findall(clause):
             symbol, weight = self.symbol(word)
             state, factor = GRAMMAR[state, symbol]
             total += weight * factor
-        return total
+            at, matched = THREATS[at, symbol]
+            threats += matched if symbol == "target" else 0.0
+        return total, threats
 
-    def features(self, text: str | None) -> tuple[float, float]:
-        """Sum of the clause scores, and that sum against the text's length."""
+    def features(self, text: str | None) -> tuple[float, float, float]:
+        """Sum of the clauses' weights, that sum against the text's length, and whole threats."""
         text = (text or "").lower()
-        total, done = 0.0, 0
+        total, threats, done = 0.0, 0.0, 0
         for last, length in self.triggers.iter(text):
             start = last - length + 1
             if start < done or (start and text[start - 1].isalpha()):
@@ -132,13 +146,14 @@ class ToxicityModel:
             begin = max((text.rfind(mark, done, start) for mark in ".,;:!?\n|"), default=-1) + 1
             end = _CLAUSE.search(text, last)
             stop = end.start() if end else len(text)
-            total += self.clause_score(text[max(begin, done) : stop])
-            done = stop
-        return math.log1p(total), math.log1p(1000 * total / (len(text) + 200))
+            words, whole = self.clause_scores(text[max(begin, done) : stop])
+            total, threats, done = total + words, threats + whole, stop
+        return math.log1p(total), math.log1p(1000 * total / (len(text) + 200)), threats
 
     def score(self, features) -> float:
         x = self.bias + sum(a * b for a, b in zip(self.slopes, features))
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, x))))
+        harmless = 1 / (1 + math.exp(max(-30.0, min(30.0, x))))
+        return 1 - harmless * math.exp(-WHOLE_THREAT * features[2])
 
 
 def learn_lexicon(texts: list[str], toxic: list[int]) -> dict[str, float]:
@@ -172,7 +187,7 @@ def learn_lexicon(texts: list[str], toxic: list[int]) -> dict[str, float]:
 def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Learn the lexicon on half of the texts and the logistic score on the other half."""
     model = ToxicityModel(learn_lexicon(texts[::2], toxic[::2]))
-    x = np.array([(1.0, *model.features(text)) for text in texts[1::2]]).reshape(-1, 3)
+    x = np.array([(1.0, *model.features(text)[:2]) for text in texts[1::2]]).reshape(-1, 3)
     y = np.array(toxic[1::2], dtype=float)
     if 0 < y.sum() < len(y):
         w = np.zeros(3)

@@ -210,7 +210,42 @@ def test_languages_and_toxicity_learn_from_few_texts():
     model = toxicity.train(clean + toxic, [0] * 60 + [1] * 60)
     scores = [model.score(model.features(t)) for t in ("you blorgface", "about trees", None)]
     assert scores[0] > 0.5 > scores[1] and scores[2] < 0.5
-    assert model.clause_score("not a blorgface") < model.clause_score("you blorgface")
+    assert model.clause_scores("not a blorgface") < model.clause_scores("you blorgface")
+
+
+def test_threats_are_matched_as_whole_clauses():
+    """Sentences made up for the test: the same words threaten or not, by their order and company."""
+    clean = [f"a calm sentence number {i} about trees" for i in range(60)]
+    model = toxicity.train(clean + [f"blorgface {t}" for t in clean], [0] * 60 + [1] * 60)
+    scores = {
+        text: model.score(model.features(text))
+        for text in (
+            "I will kill you", "Ich werde dich und sie töten, euch werde ich umbringen. Ich werde töten dich",
+            "I will not kill you", "he said I will kill you", "you will kill the process", "kill", "will you?",
+        )
+    }
+    assert [score > 0.5 for score in scores.values()] == [True, True, False, False, False, False, False]
+
+
+def test_stores_of_known_chunks_are_bounded_by_size(monkeypatch):
+    texts = ["".join(random.Random(i).choices("日本語中文字", k=1_000)) for i in range(60)]
+    monkeypatch.setattr(byte_bpe, "BLOCK_CHARS", 2_000)
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_BYTES", 20_000)
+    vocabulary = byte_bpe.Vocabulary(pretokens.rank_file())
+    whole = [vocabulary.decode(ids).decode() for ids in vocabulary.encode(texts)]
+    assert whole == texts and vocabulary.seen_bytes < 60_000
+    monkeypatch.setattr(token_counts, "BLOCK_CHARS", 2_000)
+    monkeypatch.setattr(token_counts, "REMEMBERED_CHARS", 5_000)
+    counter = token_counts.Counter(pretokens.rank_file())
+    assert (counter.count(texts).n_tokens > 0).all() and counter.chars < 10_000
+
+
+def test_search_for_more_than_the_index_keeps_is_refused(spark):
+    vectors = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(50)], "vec_id long, embedding array<double>")
+    index = hnsw.build_index(vectors, most_results=5)
+    assert hnsw.search(index, vectors.where("vec_id = 0"), count=5).count() == 5
+    with pytest.raises(Exception, match="built for 5 results"):
+        hnsw.search(index, vectors.where("vec_id = 0"), count=20).count()
 
 
 def test_odd_documents_pass_every_text_operator(spark):
