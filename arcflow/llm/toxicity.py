@@ -3,8 +3,9 @@
 The grammar reads a clause word by word.  Words of a learned lexicon carry weights; small
 transducers for targets, negation and reported speech follow the clause and scale the weight of
 each insult they meet: one aimed at somebody counts more, a negated or quoted one less.  Another
-matches whole threats: somebody announces harm to somebody.  The transducers are composed into two tables before use.  A text is toxic if its learned words say so,
-by a logistic function of their sums over the clauses, or if it threatens.
+matches whole threats: somebody announces harm to somebody.  The transducers are composed into two
+tables before use.  A text is toxic if its learned words say so, by a logistic function of their
+sums over the clauses, or if it threatens.
 
 The lexicon is learned from labelled texts: words, or beginnings of words, that toxic texts
 have far more often than others.  The words that steer the grammar are listed below.
