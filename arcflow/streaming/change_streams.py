@@ -48,7 +48,7 @@ def arc_change_dedup(spark: SparkSession, base_dir: str, out_dir: str | None = N
 def streaming_degree_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running counts of arcs added and removed per vertex, as source and as target."""
     data = dedup_changes_stream(spark, table_path(base_dir, "arc_changes"), out_dir)
-    root = output_root(spark, "streaming_degree_counts", data, out_dir)
+    root = output_root(spark, "streaming_degree_counts", data, out_dir, version=2)
     ch = stream_table(spark, data)
     ends = ch.select("graph_id", F.col("src").alias("id"), F.lit("out").alias("role"), "op").unionByName(
         ch.select("graph_id", F.col("dst").alias("id"), F.lit("in").alias("role"), "op"))
@@ -74,7 +74,7 @@ def _rows_of(spark: SparkSession, path: str) -> int:
 def windowed_arc_activity(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly on-time adds and removes per graph, plus the late changes of each hour."""
     data = dedup_changes_stream(spark, table_path(base_dir, "arc_changes"), out_dir)
-    root = output_root(spark, "windowed_arc_activity", data, out_dir)
+    root = output_root(spark, "windowed_arc_activity", data, out_dir, version=2)
     ch = stream_table(spark, data).withColumn("late", ops.is_late())
     # Late changes are written to a side table, not counted in the windows.
     late_writer = (ch.where("late").writeStream.format("parquet").option("path", f"{root}/late")

@@ -20,7 +20,7 @@ from arcflow.streaming.tables import VersionedTable
 
 def streaming_last_result(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     source = table_path(base_dir, "run_logs")
-    root = output_root(spark, "streaming_last_result", source, out_dir)
+    root = output_root(spark, "streaming_last_result", source, out_dir, version=2)
     logs = stream_table(spark, source)
     is_result = F.col("line").startswith(RESULT_MARKER)
     latest = logs.groupBy("run_id").agg(

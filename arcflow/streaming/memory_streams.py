@@ -19,7 +19,7 @@ from arcflow.streaming.tables import VersionedTable
 
 def streaming_peak_memory(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     source = table_path(base_dir, "rss_samples")
-    root = output_root(spark, "streaming_peak_memory", source, out_dir)
+    root = output_root(spark, "streaming_peak_memory", source, out_dir, version=2)
     s = stream_table(spark, source)
     per_tick = s.groupBy("run_id", "tick").agg(F.collect_set(F.struct("pid", "rss_bytes")).alias("readings"))
     ticks = VersionedTable(spark, f"{root}/ticks", ["run_id", "tick"])
