@@ -72,3 +72,5 @@ def test_replaced_table_is_ranked_anew(spark, tmp_path):
     assert top().id == 2
     write_graph(spark, folder, [2, 2, 9])  # beyond the vertices: no longer sound
     assert rank_jobs.csr_rank_job(spark, folder, out_dir=f"{folder}/out").count() == 0
+    records = spark.read.option("recursiveFileLookup", True).json(f"{folder}/out")
+    assert records.where("load_seconds > 0 AND build_seconds > 0 AND pagerank_seconds > 0").count() == 3
