@@ -204,7 +204,8 @@ def build_index(
 ) -> DataFrame:
     """One row per shard and vector length, written to the checkpoint folder.
 
-    Ids are longs.  ``most_results`` bounds the results that a search may ask for: a node of
+    Ids are longs.  Of vectors of one length that share an id, the largest counts: the one with the
+    larger component where two first differ.  ``most_results`` bounds the results that a search may ask for: a node of
     equal vectors keeps one id more than that, the smallest.
     """
     durable_root(vectors.sparkSession)
@@ -213,6 +214,8 @@ def build_index(
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id")
+        if rows.id.duplicated().any():
+            rows = rows.groupby("id", as_index=False).agg({"vector": lambda same: max(same, key=tuple), "shard": "first"})
         stacked, node = np.unique(np.stack(rows.vector), axis=0, return_inverse=True)
         order = np.random.default_rng(0).permutation(len(stacked))
         place = np.argsort(order)[node.ravel()]
@@ -250,9 +253,12 @@ def search(
     """(query_id, rank from 1, id, score) of each query's ``count`` nearest vectors found.
 
     The vector with the query's own id is not a result.  Scores are inner products in double
-    precision; equal scores are ranked by id.  Unusable queries have no results.
+    precision; equal scores are ranked by id.  Unusable queries have no results.  Of queries that
+    share an id, the longest vector is searched for, and of equally long ones the largest.
     """
-    asked = sound(queries, id_col, vector_col).withColumn("dimensions", F.size("vector"))
+    dimensions = F.size("vector").alias("dimensions")
+    one = sound(queries, id_col, vector_col).groupBy("id").agg(F.max(F.struct(dimensions, "vector")).alias("one"))
+    asked = one.select("id", "one.vector", "one.dimensions")
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     shards = index.select(F.col("shard").alias("shard"), F.col("dimensions").alias("dimensions"))
     asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).join(shards, "dimensions")

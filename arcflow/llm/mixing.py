@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arcflow.llm.columns import free_name
 from arcflow.session import durable_root
 
 MOST_EPOCHS = 3
@@ -144,18 +145,20 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
     Documents stay whole: a cut copy counts as one if at least half of it is taken.  Documents
     without words are taken once per epoch.  Ids may be null or repeated: rows are numbered, and
-    written with their numbers to the checkpoint folder, so that each finds its own share.
+    written with their numbers to the checkpoint folder, so that each finds its own share.  Other
+    columns may have any names.
     """
     spark = docs.sparkSession
     written = f"{durable_root(spark)}/numbered-{uuid.uuid4()}"
-    docs.withColumn("mixed_row", F.monotonically_increasing_id()).write.parquet(written)
+    row, copies, copy = (free_name(docs, name) for name in ("mixed_row", "mixed_copies", "mixed_copy"))
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(written)
     numbered = spark.read.parquet(written)
-    copies = mix(numbered, id_col=id_col, row_col="mixed_row").select(
-        "mixed_row",
-        (F.col("epochs") + (F.col("part") * 2 >= F.greatest("size", F.lit(1))).cast("long")).alias("mixed_copies"),
-    ).where("mixed_copies > 0")
+    taken = mix(numbered, id_col=id_col, row_col=row).select(
+        row,
+        (F.col("epochs") + (F.col("part") * 2 >= F.greatest("size", F.lit(1))).cast("long")).alias(copies),
+    ).where(F.col(copies) > 0)
     return (
-        numbered.join(copies, "mixed_row")
-        .select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), "mixed_copies")).alias("mixed_copy"))
-        .drop("mixed_copy")
+        numbered.join(taken, row)
+        .select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), copies)).alias(copy))
+        .drop(copy)
     )

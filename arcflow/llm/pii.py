@@ -238,7 +238,8 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind, such as ``<EMAIL>``.
 
-    Overlapping spans are replaced together, under the kind of the first.
+    Overlapping spans are replaced together, under the kind of the first.  All other columns stay as
+    they are, whatever their names.
     """
     order = Window.partitionBy(id_col, "text_hash").orderBy("start", F.desc("end"), "kind")
     before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
@@ -249,20 +250,19 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
         .groupBy(F.col(id_col).alias("cut_id"), F.col("text_hash").alias("cut_hash"))
         .agg(F.array_sort(F.collect_list(F.struct("from", "start", "end", "kind"))).alias("cuts"))
     )
-    text = F.col(text_col)
+    text = docs[text_col]
     piece = lambda c: F.concat(
         F.substring(text, c["from"].cast("int") + 1, F.greatest(F.lit(0), c["start"] - c["from"]).cast("int")),
         F.when(c["start"] >= c["from"], F.concat(F.lit("<"), F.upper(c["kind"]), F.lit(">"))).otherwise(""),
     )
-    rest = F.substring(text, F.element_at("cuts", -1)["end"].cast("int") + 1, F.length(text))
-    redacted = F.concat(F.array_join(F.transform("cuts", piece), ""), rest)
-    names = docs.columns
-    return (
-        docs.join(
-            cuts,
-            docs[id_col].eqNullSafe(F.col("cut_id")) & (F.xxhash64(docs[text_col]) == F.col("cut_hash")),
-            "left",
-        )
-        .withColumn(text_col, F.when(F.col("cuts").isNull(), text).otherwise(redacted))
-        .select(*names)
+    found = cuts["cuts"]
+    rest = F.substring(text, F.element_at(found, -1)["end"].cast("int") + 1, F.length(text))
+    redacted = F.concat(F.array_join(F.transform(found, piece), ""), rest)
+    return docs.join(
+        cuts, docs[id_col].eqNullSafe(cuts["cut_id"]) & (F.xxhash64(text) == cuts["cut_hash"]), "left"
+    ).select(
+        *[
+            F.when(found.isNull(), text).otherwise(redacted).alias(name) if name == text_col else docs[name]
+            for name in docs.columns
+        ]
     )

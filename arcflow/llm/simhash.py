@@ -148,7 +148,7 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     """One row of ``docs`` for each near-duplicate component: the one of smallest id, null last.
 
     Rows are told apart by id and text, so different texts may share an id.  Of repeated rows
-    with the same id and text, any one is kept.
+    with the same id and text, any one is kept.  Other columns may have any names.
     """
     digest = F.xxhash64(text_col)
     row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), digest.alias("digest"))
@@ -160,6 +160,6 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         .select(F.col("row.id").alias("marked_id"), F.col("row.digest").alias("marked_digest"), "kept")
         .checkpoint()
     )
-    same = docs[id_col].eqNullSafe(F.col("marked_id")) & (F.xxhash64(docs[text_col]) == F.col("marked_digest"))
-    repeated = docs.join(marked.where("kept"), same, "left_semi").dropDuplicates([id_col, text_col])
+    same = docs[id_col].eqNullSafe(marked["marked_id"]) & (F.xxhash64(docs[text_col]) == marked["marked_digest"])
+    repeated = docs.join(marked.where(marked["kept"]), same, "left_semi").dropDuplicates([id_col, text_col])
     return docs.join(marked, same, "left_anti").unionByName(repeated)

@@ -218,7 +218,10 @@ def fit(
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", into: str = "toxicity") -> DataFrame:
-    """Add the score of each row's whole text, 0 to 1; null and empty texts get the base score."""
+    """Add the score of each row's whole text, 0 to 1; null and empty texts get the base score.
+
+    The score replaces a column that is called ``into`` already.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcflow.llm import byte_bpe, mixing, pii, simhash, toxicity
+from arcflow.llm.columns import free_name
 from arcflow.session import durable_root
 
 
@@ -20,7 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Documents that the model, trained on the labelled ones, doesn't call toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.fit(docs, labels)
-    return toxicity.score(docs, model, into="toxicity").where("toxicity < 0.5").select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    return toxicity.score(docs, model, into=score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
