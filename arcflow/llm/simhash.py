@@ -96,7 +96,9 @@ def links(prints: DataFrame) -> DataFrame:
     prints = prints.select("fingerprint").where("fingerprint IS NOT NULL").distinct()
     keys = prints.select("fingerprint", F.explode(_one_wildcard_keys("fingerprint")).alias("key"))
     shared = keys.groupBy("key").count().where("count > 1")
-    met = keys.join(shared, "key").checkpoint()
+    # Spark takes the keys for as few as the fingerprints that they are generated from.  Without the
+    # hint it would broadcast them, through the driver's memory.
+    met = keys.join(shared.hint("merge"), "key").checkpoint()
 
     few = (
         met.where(F.col("count") <= PAIRWISE)

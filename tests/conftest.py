@@ -33,3 +33,13 @@ def tiny(spark):
     from graphs import tiny_catalog
 
     return lambda name: tiny_catalog(spark, name)
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """A query that broadcasts more than 4 MB fails."""
+    setting = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4m")
+    yield
+    spark.conf.set(setting, before)

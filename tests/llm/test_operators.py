@@ -284,3 +284,9 @@ def test_bpe_round_trip_equals_encoding_then_decoding(spark):
     columns = ["doc_id", "ids", "n_tokens", "decoded"]
     assert both.select(*columns).collect() == apart.select(*columns).collect()
     assert [bytes(r.decoded).decode() for r in both.collect()] == [t or "" for _, t, _ in rows]
+
+
+def test_links_of_many_fingerprints_are_not_broadcast(spark, small_broadcasts):
+    pairs = spark.range(10_000).select(F.xxhash64("id").alias("a"))
+    prints = pairs.select(F.explode(F.array("a", F.expr("a ^ 1"))).alias("fingerprint"))
+    assert simhash.links(prints).count() == 10_000
