@@ -37,9 +37,11 @@ def tiny(spark):
 
 @pytest.fixture
 def small_broadcasts(spark):
-    """A query that broadcasts more than 4 MB fails."""
-    setting = "spark.sql.maxBroadcastTableSize"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "4m")
+    """Tables measured at up to 1 MB may be broadcast; a broadcast of more than 4 MB fails."""
+    settings = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "1m", "spark.sql.maxBroadcastTableSize": "4m"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.set(setting, before)
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
