@@ -3,9 +3,11 @@ import re
 
 from pyspark.sql import functions as F
 
+from arcflow import session
 from arcflow.operators import csr, degrees
 from arcflow.operators.graph import CsrCatalog
 from arcflow.plans.graph_jobs import literal_arcs
+from arcflow.session import spread
 from graphs import TINY, csr_frames
 
 
@@ -148,3 +150,21 @@ def test_plans_have_no_nested_loop_or_global_window(spark, tiny):
         # Windows never hold more than a range of positions of a graph.
         windows = re.findall(r"windowspecdefinition\(([^)]*)", plan)
         assert all(re.match(r"graph_id#\w+, bucket#\w+, pos#", window) for window in windows)
+
+
+def test_copies_of_targets_give_one_arc_each(spark):
+    cat = csr_frames(spark, {1: TINY["tiny_directed"]})
+    sg = cat.sound()
+    twice = sg.targets.unionByName(sg.targets)
+    found = csr.sweep_arcs(sg.slices, twice, width=4)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, sg.arcs.collect()))
+
+
+def test_tasks_grow_in_number_with_the_arcs(spark, monkeypatch):
+    """However few shuffle partitions are set, a task gets about as many rows as named."""
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    n = 5000
+    sg = csr_frames(spark, {1: (n, True, list(range(n + 1)), [(7 * v) % n for v in range(n)])}).sound()
+    for df, rows in ((sg.arrivals, n), (spread(sg.arc_pairs(), sg.n_arcs, "graph_id", "src", "dst"), n)):
+        assert df.rdd.getNumPartitions() == n // 100
+        assert df.count() == rows
