@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from arcflow.operators import csr
 from arcflow.operators.changes import normalise
-from arcflow.session import durable_root, join_small
+from arcflow.session import durable_root, join_small, spread
 from arcflow.sources import catalog
 
 EXPORT = ["graph_id", "version"]
@@ -71,11 +71,14 @@ class Exports:
     def pairs(self, exports: DataFrame) -> DataFrame:
         """(graph_id, version, src, dst, copies) of the given exports, with their other columns.
 
-        ``exports`` has one or more rows per export; each gives its own pairs.
+        ``exports`` has one or more rows per export, which must be sound; each gives its own pairs.
         """
+        rows = self.sound.agg(F.sum("n_edges")).first()[0] or 0
         wanted = exports.select(*EXPORT).distinct()
         offsets, targets = (_keyed(join_small(t, wanted, EXPORT)) for t in (self.offsets, self.targets))
-        arcs = _unkeyed(csr.decode_arcs(csr.vertex_slices(offsets), targets))
+        arcs = _unkeyed(csr.sweep_arcs(csr.vertex_slices(offsets), targets, rows)).select(*PAIR)
+        # Pairs of all versions meet in one task, so that comparing them needs no further shuffle.
+        arcs = spread(arcs, rows, "graph_id", "src", "dst")
         return join_small(arcs.groupBy(*PAIR).agg(F.count("*").alias("copies")), exports, EXPORT)
 
 
