@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from arcflow.session import TASK_ROWS
+
 PAIR = ["graph_id", "src", "dst"]
 # Rows that a bucket holds at first, and the fewest buckets of a table.
 BUCKET_ROWS = 20_000_000
@@ -56,11 +58,16 @@ class ArcTable:
         stored = self._rows(touched)
         if stored is not None:
             rows = rows.unionByName(stored)
+            expected_rows += stored.count()
         last = F.max_by(F.struct("present", "event_time", "change_id"), F.struct("event_time", "change_id"))
+        # The one shuffle deals rows to buckets, and a large bucket to several tasks.
+        parts = -(-expected_rows // (buckets * TASK_ROWS)) or 1
+        part = F.pmod(F.shiftright(F.xxhash64(*PAIR), 32), F.lit(parts))
         folder = f"{self.root}/merge-{self.commits:06d}-{uuid.uuid4().hex[:8]}"
         if touched:
-            (rows.groupBy(*PAIR).agg(last.alias("last")).select(*PAIR, "last.*", bucket.alias("bucket"))
-             .repartition("bucket").write.partitionBy("bucket").parquet(folder))
+            (rows.withColumns({"bucket": bucket, "part": part}).repartition(buckets * parts, "bucket", "part")
+             .groupBy("bucket", "part", *PAIR).agg(last.alias("last")).select(*PAIR, "last.*", "bucket")
+             .write.partitionBy("bucket").parquet(folder))
         entries = [("buckets", str(buckets), None), *(("bucket", b, folder) for b in sorted(touched))]
         entries += [(kind, name, None) for kind, names in merged.items() for name in sorted(names)]
         self.spark.createDataFrame([(self.commits, *entry) for entry in entries], LOG).coalesce(1).write.mode(
