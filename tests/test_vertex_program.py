@@ -101,3 +101,10 @@ def test_names_with_a_meaning_are_refused():
     for name in ("id", "message", "active"):
         with pytest.raises(ValueError):
             VertexProgram(values={name: ("0", None)}, message="1", combine="sum(message)")
+
+
+def test_seeds_and_messages_are_not_broadcast(spark, graphs, small_broadcasts):
+    """A broadcast table with two keys takes a whole memory page of the driver, however small."""
+    seeds = spark.createDataFrame([(2, 7, True)], "graph_id long, id long, seed boolean")
+    found = run_program(spark, graphs[1], communities.HOPS, attributes=seeds, job="hops").final
+    assert found.where("hops = 0").count() == 1
