@@ -12,7 +12,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcflow.operators.skew import split_hot_join
+from arcflow.session import durable_root, join_small
+
+# Up to so many ids without a vertex are sent to every task, which spares a shuffle of all arcs.
+MAX_SENT_IDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -33,15 +36,22 @@ class CheckedGraph:
             raise ValueError("ids differ in type: " + ", ".join(f"{c} {t.simpleString()}" for c, t in kinds.items()))
         return cls(vertices, arcs)
 
+    @cached_property
+    def _strangers(self) -> DataFrame:
+        """Ids at the ends of arcs that are no vertices; stored once."""
+        durable_root(self.all_arcs.sparkSession)
+        ends = self.all_arcs.select(F.explode(F.array("src", "dst")).alias("id")).where("id IS NOT NULL").distinct()
+        return ends.join(self.vertices.select("id"), "id", "left_anti").checkpoint()
+
     @cached_property
     def _ends_checked(self) -> DataFrame:
-        """All arcs with ``dangling``; a hub's arcs are joined to the vertices by broadcast."""
-        known = self.vertices.where("id IS NOT NULL").select("id").distinct()
-        arcs = self.all_arcs
+        """All arcs with ``dangling``."""
+        arcs, dangling = self.all_arcs, F.col("src").isNull() | F.col("dst").isNull()
         for end in ("src", "dst"):
-            arcs = split_hot_join(arcs, known.select("id", F.lit(True).alias(f"_{end}_known")), [end], ["id"], "left")
-        dangling = F.col("_src_known").isNull() | F.col("_dst_known").isNull()
-        return arcs.withColumn("dangling", dangling).drop("_src_known", "_dst_known")
+            unknown = self._strangers.select(F.col("id").alias(end), F.lit(True).alias(f"_{end}_unknown"))
+            arcs = join_small(arcs, unknown, end, "left", MAX_SENT_IDS)
+            dangling |= F.col(f"_{end}_unknown").isNotNull()
+        return arcs.select(*self.all_arcs.columns, dangling.alias("dangling"))
 
     @property
     def arcs(self) -> DataFrame:

@@ -66,3 +66,13 @@ def test_tables_are_checked_before_any_job(spark, monkeypatch):
     graph = CheckedGraph.from_tables(people, arcs)
     assert sorted(r.weight for r in graph.arcs.collect()) == [5, 6]
     assert sorted(r.weight for r in graph.dangling.collect()) == [7, 8]
+
+
+def test_checked_arcs_stay_where_they_are(spark):
+    """Only ids without a vertex travel to the arcs, and no arc is shuffled to be checked."""
+    people = spark.createDataFrame([(i,) for i in range(1, 100)], "id long")
+    arcs = spark.range(1000).selectExpr("id % 101 AS src", "id % 97 AS dst")
+    graph = CheckedGraph.from_tables(people, arcs)
+    assert graph.arcs.count() + graph.dangling.count() == 1000
+    assert graph.dangling.where("src BETWEEN 1 AND 99 AND dst BETWEEN 1 AND 99").count() == 0
+    assert "hashpartitioning" not in graph.arcs._jdf.queryExecution().executedPlan().toString()
