@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from arcflow.operators import communities
-from arcflow.operators.vertex_program import VertexProgram, run_program
+from arcflow.operators.vertex_program import (
+    SALT_CHUNK,
+    ArcGraphs,
+    VertexProgram,
+    deliver,
+    run_program,
+    salted_arcs,
+)
 from graphs import csr_frames
 
 
@@ -108,3 +115,18 @@ def test_seeds_and_messages_are_not_broadcast(spark, graphs, small_broadcasts):
     seeds = spark.createDataFrame([(2, 7, True)], "graph_id long, id long, seed boolean")
     found = run_program(spark, graphs[1], communities.HOPS, attributes=seeds, job="hops").final
     assert found.where("hops = 0").count() == 1
+
+
+def test_arc_tables_are_not_joined_to_hot_vertices_by_broadcast(spark, graphs, small_broadcasts):
+    assert communities.label_communities(spark, graphs[1], max_iter=1).final.count() == 70
+
+
+def test_a_hub_of_an_arc_table_is_cut_into_chunks(spark, small_broadcasts):
+    arcs = spark.range(SALT_CHUNK + 1).selectExpr("1L AS graph_id", "0L AS src", "id AS dst").union(
+        spark.sql("SELECT 1L, 5L, 0L"))
+    sizes = spark.sql(f"SELECT 1L AS graph_id, {SALT_CHUNK + 1}L AS n_nodes")
+    table = ArcGraphs(ids=[1], sizes=sizes, arc_table=arcs)
+    salted = salted_arcs(table.arcs)
+    assert {tuple(r) for r in salted.select("src", "salt").distinct().collect()} == {(0, 0), (0, 1), (5, 0)}
+    received = deliver(salted, table.out_degrees.withColumn("message", F.lit(1)), F.sum("message"))
+    assert received.agg(F.count("*"), F.sum("message")).first() == (SALT_CHUNK + 1, SALT_CHUNK + 2)
