@@ -87,6 +87,14 @@ def test_triangles_equal_all_triples(graphs):
     assert want[2, 0] == max(want.values())  # the hub
 
 
+def test_open_triangles_travel_as_one_row_per_edge(spark):
+    clique = spark.createDataFrame([(1, a, b) for a, b in combinations(range(12), 2)], "graph_id long, src long, dst long")
+    asked = communities.open_triangles(communities.upper_neighbours(clique)).collect()
+    # Of 66 edges, the 11 that point to the topmost vertex have none above it.
+    assert len(asked) == 55
+    assert sum(len(row.further) for row in asked) == 220  # all triples, once each
+
+
 def test_any_aggregate_constant_values_and_cap(spark, graphs):
     """The largest id that reaches a vertex within two rounds, with a value that never changes."""
     made, sound = graphs
